@@ -169,9 +169,13 @@ def kmeans_fit(
 
 
 def centre_table(spark, centres: Sequence[Sequence[float]]) -> DataFrame:
-    """A small ``cluster, center`` table from driver-side centres."""
-    return spark.createDataFrame(
-        [(i, [float(x) for x in c]) for i, c in enumerate(centres)], "cluster int, center array<double>"
+    """A small ``cluster, center`` table from driver-side centres, built
+    from literals (no Python worker is involved)."""
+    _check_centres(centres)
+    table = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
+    return spark.range(len(centres)).select(
+        F.col("id").cast("int").alias("cluster"),
+        F.element_at(table, F.col("id").cast("int") + 1).alias("center"),
     )
 
 

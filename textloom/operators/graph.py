@@ -192,18 +192,27 @@ def property_graph_vertices(
 
 def triplets(vertices: DataFrame, relationships: DataFrame) -> DataFrame:
     """One row per relationship with both endpoints' names and the line
-    ``'<source name> <relation> <destination name>'`` (null parts empty)."""
+    ``'<source name> <relation> <destination name>'`` (null parts empty).
+
+    Both joins use the same ``id, name`` table, so its exchange (broadcast
+    or shuffle) is computed once and reused.
+    """
     names = vertices.select("id", "name")
-    s = names.select(F.col("id").alias("src"), F.col("name").alias("src_name"))
-    d = names.select(F.col("id").alias("dst"), F.col("name").alias("dst_name"))
-    t = relationships.join(s, "src", "left").join(d, "dst", "left")
+    s = names.alias("s")
+    d = names.alias("d")
+    r = relationships.alias("r")
+    t = r.join(s, F.col("r.src") == F.col("s.id"), "left").join(d, F.col("r.dst") == F.col("d.id"), "left")
+    src_name, dst_name = F.col("s.name"), F.col("d.name")
     text = F.concat_ws(
         " ",
-        F.coalesce("src_name", F.lit("")),
-        F.coalesce("relation", F.lit("")),
-        F.coalesce("dst_name", F.lit("")),
+        F.coalesce(src_name, F.lit("")),
+        F.coalesce(F.col("r.relation"), F.lit("")),
+        F.coalesce(dst_name, F.lit("")),
+    )
+    return t.select(
+        F.col("r.src").alias("src"), F.col("r.dst").alias("dst"), F.col("r.relation").alias("relation"),
+        src_name.alias("src_name"), dst_name.alias("dst_name"), text.alias("text"),
     )
-    return t.select("src", "dst", "relation", "src_name", "dst_name", text.alias("text"))
 
 
 def vertices_where(vertices: DataFrame, predicate: Column) -> DataFrame:

@@ -14,11 +14,29 @@ from pyspark.sql import functions as F
 from textloom.functions import clean_text, code_points, grams, shifted, word_id
 
 
-def distinct_documents(df: DataFrame, key: str = "_id") -> DataFrame:
-    """One row per key.  Re-delivered rows are identical copies, so any copy
-    may stand for its key; the de-duplication is a partial + final aggregate
-    shuffled on the key only."""
-    return df.dropDuplicates([key])
+def with_chars(docs: DataFrame, text_col: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` columns plus ``_chars``, the code points of ``text_col``.
+
+    The split runs once per document in its own projection; every later
+    expression refers to the array, so nothing re-splits the text per pair.
+    """
+    return docs.select(*keep, code_points(text_col).alias("_chars"))
+
+
+def _chars() -> Column:
+    return F.col("_chars")
+
+
+def distinct_documents(df: DataFrame, key: str = "_id", identical_copies: bool = True) -> DataFrame:
+    """One row per key.
+
+    Re-delivered rows are identical copies, so with ``identical_copies``
+    distinct rows are distinct keys, and ``distinct()`` runs as a hash
+    aggregate (map-side partial, then final) with no sort.  Otherwise the
+    first row seen per key is kept (``dropDuplicates``), which needs a sort
+    aggregate for string columns.
+    """
+    return df.distinct() if identical_copies else df.dropDuplicates([key])
 
 
 def clean_documents(
@@ -34,8 +52,8 @@ def char_pairs(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...] =
     ``pos`` is the 0-based code-point index of the first character.  A text
     of ``n`` characters gives ``max(n - 1, 0)`` rows; null gives none.
     """
-    pairs = shifted(code_points(text_col), 2)
-    return docs.select(*keep, F.posexplode(pairs).alias("pos", "p")).select(
+    pairs = shifted(_chars(), 2)
+    return with_chars(docs, text_col, keep).select(*keep, F.posexplode(pairs).alias("pos", "p")).select(
         *keep, F.col("pos").cast("int").alias("pos"), F.col("p.c0").alias("src"), F.col("p.c1").alias("dst")
     )
 
@@ -48,9 +66,10 @@ def pair_counts(
     Columns: ``by..., src, dst, weight``.  The explode is followed directly by
     the partial aggregate, so each task ships one row per distinct pair.
     """
-    pairs = shifted(code_points(text_col), 2)
+    pairs = shifted(_chars(), 2)
     return (
-        docs.select(*by, F.explode(pairs).alias("p"))
+        with_chars(docs, text_col, by)
+        .select(*by, F.explode(pairs).alias("p"))
         .groupBy(*by, F.col("p.c0").alias("src"), F.col("p.c1").alias("dst"))
         .agg(F.count(F.lit(1)).alias("weight"))
     )
@@ -59,7 +78,7 @@ def pair_counts(
 def char_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Occurrences of each character: ``token, freq``."""
     return (
-        docs.select(F.explode(code_points(text_col)).alias("token"))
+        with_chars(docs, text_col).select(F.explode(_chars()).alias("token"))
         .groupBy("token")
         .agg(F.count(F.lit(1)).alias("freq"))
     )
@@ -67,10 +86,10 @@ def char_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def ngram_counts(docs: DataFrame, text_col: str = "content", sizes: tuple[int, ...] = (2, 3)) -> DataFrame:
     """Occurrences of every overlapping run of ``n`` characters: ``gram, n, freq``."""
-    chars = code_points(text_col)
-    all_grams = F.concat(*[grams(chars, n) for n in sizes]) if len(sizes) > 1 else grams(chars, sizes[0])
+    all_grams = F.concat(*[grams(_chars(), n) for n in sizes]) if len(sizes) > 1 else grams(_chars(), sizes[0])
     return (
-        docs.select(F.explode(all_grams).alias("gram"))
+        with_chars(docs, text_col)
+        .select(F.explode(all_grams).alias("gram"))
         .groupBy("gram")
         .agg(F.count(F.lit(1)).alias("freq"))
         .select("gram", F.length("gram").cast("int").alias("n"), "freq")
@@ -84,21 +103,21 @@ def lattice_edges(docs: DataFrame, text_col: str = "content") -> DataFrame:
     For ``abcd``: ``bc→abc``, ``abc→cd``, ``cd→bcd``.  Columns ``src, dst,
     weight`` (occurrences).
     """
-    chars = code_points(text_col)
     tri = F.transform(
-        shifted(chars, 3),
+        shifted(_chars(), 3),
         lambda s: F.struct(
             F.concat(s["c1"], s["c2"]).alias("src"), F.concat(s["c0"], s["c1"], s["c2"]).alias("dst")
         ),
     )
     quad = F.transform(
-        shifted(chars, 4),
+        shifted(_chars(), 4),
         lambda s: F.struct(
             F.concat(s["c0"], s["c1"], s["c2"]).alias("src"), F.concat(s["c2"], s["c3"]).alias("dst")
         ),
     )
     return (
-        docs.select(F.inline(F.concat(tri, quad)))
+        with_chars(docs, text_col)
+        .select(F.inline(F.concat(tri, quad)))
         .groupBy("src", "dst")
         .agg(F.count(F.lit(1)).alias("weight"))
     )
@@ -107,7 +126,7 @@ def lattice_edges(docs: DataFrame, text_col: str = "content") -> DataFrame:
 def word_transitions(docs: DataFrame, text_col: str = "content") -> DataFrame:
     """Overlapping two-character word steps: one row per position with
     ``a, b, c`` meaning word ``ab`` is followed by word ``bc``."""
-    return docs.select(F.inline(shifted(code_points(text_col), 3))).toDF("a", "b", "c")
+    return with_chars(docs, text_col).select(F.inline(shifted(_chars(), 3))).toDF("a", "b", "c")
 
 
 def bigram_edge_ids(docs: DataFrame, text_col: str = "content") -> DataFrame:
@@ -126,9 +145,11 @@ def word_vertices(docs: DataFrame, text_col: str = "content") -> DataFrame:
     every text, two-character ones included.  One aggregation computes both.
     Columns ``id, word, freq``.
     """
-    chars = code_points(text_col)
-    in_edge = F.size(chars) >= 3
-    words = docs.select(F.explode(shifted(chars, 2)).alias("w"), in_edge.alias("in_edge"))
+    words = (
+        with_chars(docs, text_col)
+        .select("_chars", (F.size(_chars()) >= 3).alias("in_edge"))
+        .select(F.explode(shifted(_chars(), 2)).alias("w"), "in_edge")
+    )
     return (
         words.groupBy(F.concat(F.col("w.c0"), F.col("w.c1")).alias("word"))
         .agg(
@@ -143,7 +164,8 @@ def word_vertices(docs: DataFrame, text_col: str = "content") -> DataFrame:
 
 def word_edges(docs: DataFrame, text_col: str = "content") -> DataFrame:
     """Distinct word-graph edges as ids with their words: ``src, dst,
-    src_word, dst_word``."""
+    src_word, dst_word`` (an id determines its word, so distinct rows are
+    distinct id pairs)."""
     steps = word_transitions(docs, text_col)
     return (
         steps.select(
@@ -152,7 +174,7 @@ def word_edges(docs: DataFrame, text_col: str = "content") -> DataFrame:
             F.concat("a", "b").alias("src_word"),
             F.concat("b", "c").alias("dst_word"),
         )
-        .dropDuplicates(["src", "dst"])
+        .distinct()
     )
 
 
@@ -170,10 +192,10 @@ def successor_counts(docs: DataFrame, text_col: str = "text", by: tuple[str, ...
     summing ``weight`` by ``src`` gives the character counts.  Both tables
     therefore come from one explode and one shuffle of the documents.
     """
-    chars = code_points(text_col)
-    nexts = F.slice(chars, 2, F.greatest(F.size(chars), F.lit(1)))
+    nexts = F.slice(_chars(), 2, F.greatest(F.size(_chars()), F.lit(1)))
     return (
-        docs.select(*by, F.inline(F.arrays_zip(chars.alias("src"), nexts.alias("dst"))))
+        with_chars(docs, text_col, by)
+        .select(*by, F.inline(F.arrays_zip(_chars().alias("src"), nexts.alias("dst"))))
         .groupBy(*by, "src", "dst")
         .agg(F.count(F.lit(1)).alias("weight"))
     )
@@ -192,7 +214,8 @@ def distinct_chars_per_group(docs: DataFrame, key: str, text_col: str = "content
     are all null or empty gets 0.
     """
     return (
-        docs.select(key, F.explode_outer(code_points(text_col)).alias("c"))
+        with_chars(docs, text_col, (key,))
+        .select(key, F.explode_outer(_chars()).alias("c"))
         .groupBy(key)
         .agg(F.approx_count_distinct("c", rsd).alias("distinct_chars"))
     )

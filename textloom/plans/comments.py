@@ -214,6 +214,34 @@ def word_graph_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges = materialize(edges, f"{out}/edges")
     words = edges.select(F.col("src").alias("id"), F.col("src_word").alias("word")).unionByName(
         edges.select(F.col("dst").alias("id"), F.col("dst_word").alias("word"))
-    ).dropDuplicates(["id"])
+    ).distinct()
     ranks = pagerank(edges.select("src", "dst"))
     return ranks.join(words, "id").select("id", "word", "rank")
+
+
+def article_character_rank(
+    spark: SparkSession, tables_dir: str, threshold: int = 0, out_dir: str | None = None
+) -> DataFrame:
+    """Characters ranked within each article: ``article_id, token, freq, rank``.
+
+    Every article gets its own character graph (pairs of its cleaned
+    comments, weight above ``threshold``) and its own PageRank; ``freq``
+    counts the character in that article's comments.  All articles run in
+    one PageRank loop whose vertices are ``(article_id, character)`` pairs,
+    so a viral article is one more group of keys spread over the cluster,
+    not one task.
+    """
+    out = output_dir(spark, "article_character_rank", out_dir)
+    docs = _cleaned(spark, tables_dir, "article_id")
+    succ = materialize(T.successor_counts(docs, "text", by=("article_id",)), f"{out}/successors")
+    freq = succ.groupBy("article_id", F.col("src").alias("token")).agg(F.sum("weight").cast("long").alias("freq"))
+    edges = succ.filter(F.col("dst").isNotNull() & (F.col("weight") > threshold)).select(
+        F.struct("article_id", F.col("src").alias("c")).alias("src"),
+        F.struct("article_id", F.col("dst").alias("c")).alias("dst"),
+    )
+    ranks = pagerank(edges).select(
+        F.col("id.article_id").alias("article_id"), F.col("id.c").alias("token"), "rank"
+    )
+    return ranks.join(freq, ["article_id", "token"], "left").select(
+        "article_id", "token", F.coalesce("freq", F.lit(0)).cast("long").alias("freq"), "rank"
+    )

@@ -6,6 +6,7 @@ import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textloom.operators.text import distinct_documents
 from textloom.sources.tables import read_table
@@ -29,9 +30,8 @@ def write_quarantine(quarantine: DataFrame, out: str) -> str:
 def write_report(spark: SparkSession, out: str, report: dict) -> None:
     """Record a job's summary figures as one JSON line and log them."""
     log.info("report %s", report)
-    spark.createDataFrame([(json.dumps(report, sort_keys=True),)], "value string").coalesce(1).write.mode(
-        "errorifexists"
-    ).text(f"{out}/report")
+    line = json.dumps(report, sort_keys=True)
+    spark.range(1).select(F.lit(line).alias("value")).write.mode("errorifexists").text(f"{out}/report")
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:

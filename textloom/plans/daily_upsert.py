@@ -84,9 +84,10 @@ def merge_batch(spark: SparkSession, store: str, comments: DataFrame, days: list
         F.greatest(old["last_day"], new["last_day"]).alias("last_day"),
     )
     merged.write.mode("overwrite").parquet(f"{store}/edges/v{version:08d}")
-    spark.createDataFrame([(d, version) for d in todo], _DAY_SCHEMA).coalesce(1).write.mode("append").parquet(
-        f"{store}/days"
-    )
+    days_done = F.array(*[F.lit(d) for d in todo])
+    spark.range(len(todo)).select(
+        F.element_at(days_done, F.col("id").cast("int") + 1).alias("day"), F.lit(version).cast("long").alias("version")
+    ).coalesce(1).write.mode("append").parquet(f"{store}/days")
     return True
 
 
