@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textloom.functions import clean_text as clean_expr
-from textloom.functions import is_blank, word_id
+from textloom.functions import is_blank
 from textloom.operators import text as T
 from textloom.operators.pagerank import pagerank
 from textloom.plans.common import distinct_comments, materialize, output_dir, write_quarantine, write_report
