@@ -104,3 +104,15 @@ def test_assign_stream_handles_each_id_once(spark, scratch):
     start_assign(table_stream(spark, "coordinates", f"{land}/*"), centres, out, ckpt, dims=2).awaitTermination()
     got = sorted((r["_id"], r["cluster"], round(r["distance"], 6)) for r in read_assignments(spark, out).collect())
     assert got == [("a", 0, 0.0), ("b", 1, 0.0), ("c", 0, round(65 ** 0.5, 6))]
+
+
+def test_read_collection_with_explicit_schema(spark, scratch):
+    from textloom.sources.tables import SCHEMAS, read_collection
+
+    # Made-up edge documents exported as JSON lines; one count is text.
+    spark.createDataFrame(
+        [('{"_id": "1", "from": "a", "to": "b", "count": 3}',), ('{"_id": "2", "from": "b", "to": "c", "count": "x"}',)],
+        "value string",
+    ).write.text(f"{scratch}/docs")
+    got = {r["_id"]: r["count"] for r in read_collection(spark, f"{scratch}/docs", SCHEMAS["char_graph"], "json").collect()}
+    assert got == {"1": 3, "2": None}

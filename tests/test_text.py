@@ -92,3 +92,11 @@ def test_distinct_chars_per_group_is_close(spark):
     got = {r[0]: r[1] for r in T.distinct_chars_per_group(df, "article_id").collect()}
     assert got[1] == 6 and got[2] == 0
     assert abs(got[3] - 3000) <= 0.05 * 3000
+
+
+def test_word_labels_invert_ids(spark):
+    df = spark.createDataFrame([("1", "你好啊a😀")], "_id string, content string")
+    edges = T.bigram_edge_ids(df, "content")
+    ids = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
+    words = sorted(r["word"] for r in T.word_labels(ids).collect())
+    assert words == sorted(["你好", "好啊", "啊a", "a😀"])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textloom.functions import clean_text, code_points, grams, shifted, word_id
+from textloom.functions import clean_text, code_points, grams, shifted, word_from_id, word_id
 
 
 def with_chars(docs: DataFrame, text_col: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -219,3 +219,9 @@ def distinct_chars_per_group(docs: DataFrame, key: str, text_col: str = "content
         .groupBy(key)
         .agg(F.approx_count_distinct("c", rsd).alias("distinct_chars"))
     )
+
+
+def word_labels(vertices: DataFrame, id_col: str = "id") -> DataFrame:
+    """Add ``word``, recovered from each reversible word id (the inverse of
+    the ids in :func:`bigram_edge_ids`)."""
+    return vertices.withColumn("word", word_from_id(F.col(id_col)))

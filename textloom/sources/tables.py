@@ -67,3 +67,16 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir`` with its explicit schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+
+
+def read_collection(
+    spark: SparkSession, source: str, schema: StructType | str, fmt: str = "parquet", **options: str
+) -> DataFrame:
+    """Read every document of a collection with an explicit schema.
+
+    ``fmt`` is any Spark source (``parquet``, ``json`` for exported document
+    dumps, or a document-store connector's format with its ``options``);
+    nothing is inferred, so a document whose fields do not fit reads as
+    nulls that the validating operators then quarantine.
+    """
+    return spark.read.format(fmt).schema(schema).options(**options).load(source)

@@ -11,13 +11,15 @@ def read_text_lines(
     path: str,
     partitions: int | None = None,
     with_source: bool = False,
+    cache: bool = False,
 ) -> DataFrame:
     """Read every text file under ``path`` (recursively) as rows of ``value``.
 
     Lines are split on line feeds only, so a stray carriage return stays part
     of its line and empty lines are kept.  With ``with_source`` the file each
     line came from is added as ``source_file``.  ``partitions`` spreads a few
-    large files over more tasks before any heavy per-line work.
+    large files over more tasks before any heavy per-line work; ``cache``
+    keeps the lines for reuse by several actions.
     """
     df = (
         spark.read.option("recursiveFileLookup", "true")
@@ -28,6 +30,8 @@ def read_text_lines(
         df = df.withColumn("source_file", F.col("_metadata.file_path"))
     if partitions:
         df = df.repartition(partitions)
+    if cache:
+        df = df.cache()
     return df
 
 
