@@ -46,28 +46,33 @@ def _check_centres(centres: Sequence[Sequence[float]]) -> None:
         raise ValueError("too many centre values to inline; use fewer or smaller centres")
 
 
-def nearest_centre(features: Column, centres: Sequence[Sequence[float]]) -> Column:
+def _double(v: float) -> str:
+    return f"CAST('{float(v)!r}' AS DOUBLE)"
+
+
+def nearest_centre(features: str, centres: Sequence[Sequence[float]]) -> Column:
     """Struct ``(d2, cluster)`` of the nearest centre and its squared distance.
 
     Ties go to the lower cluster number because structs compare field by
-    field.
+    field.  The expression is written as one SQL string, so building it
+    costs a single call into the JVM however many centres there are.
     """
     _check_centres(centres)
     candidates = []
     for idx, c in enumerate(centres):
-        d2 = None
-        for j, v in enumerate(c):
-            diff = features[j] - F.lit(float(v))
-            term = diff * diff
-            d2 = term if d2 is None else d2 + term
-        candidates.append(F.struct(d2.alias("d2"), F.lit(idx).alias("cluster")))
-    return F.array_min(F.array(*candidates)) if len(candidates) > 1 else candidates[0]
+        terms = " + ".join(
+            f"({features}[{j}] - {_double(v)}) * ({features}[{j}] - {_double(v)})" for j, v in enumerate(c)
+        )
+        candidates.append(f"named_struct('d2', {terms}, 'cluster', {idx})")
+    if len(candidates) == 1:
+        return F.expr(candidates[0])
+    return F.expr(f"array_min(array({', '.join(candidates)}))")
 
 
 def assign(df: DataFrame, centres: Sequence[Sequence[float]], features: str = "features") -> DataFrame:
     """Add ``cluster`` (nearest centre, ties to the lower number) and
     ``distance`` (Euclidean, not squared)."""
-    best = nearest_centre(F.col(features), centres)
+    best = nearest_centre(f"`{features}`", centres)
     return df.withColumn("_best", best).select(
         *df.columns,
         F.col("_best.cluster").cast("int").alias("cluster"),

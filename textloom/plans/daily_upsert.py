@@ -26,7 +26,7 @@ from pyspark.errors import AnalysisException
 from textloom.functions import clean_text
 from textloom.operators.text import distinct_documents, pair_counts
 from textloom.plans.common import output_dir
-from textloom.sources.tables import read_table
+from textloom.sources.tables import empty_table, read_table
 
 _EDGE_SCHEMA = "src string, dst string, weight bigint, first_day date, last_day date"
 _DAY_SCHEMA = "day date, version bigint"
@@ -38,14 +38,14 @@ def merged_days(spark: SparkSession, store: str) -> DataFrame:
         return spark.read.schema(_DAY_SCHEMA).parquet(f"{store}/days")
     except AnalysisException:
         # No day has been merged into this store yet.
-        return spark.createDataFrame([], _DAY_SCHEMA)
+        return empty_table(spark, _DAY_SCHEMA)
 
 
 def current_edges(spark: SparkSession, store: str) -> DataFrame:
     """The latest committed version of the pair table (empty at first)."""
     latest = merged_days(spark, store).agg(F.max("version")).first()[0]
     if latest is None:
-        return spark.createDataFrame([], _EDGE_SCHEMA)
+        return empty_table(spark, _EDGE_SCHEMA)
     return spark.read.schema(_EDGE_SCHEMA).parquet(f"{store}/edges/v{latest:08d}")
 
 

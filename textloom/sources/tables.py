@@ -80,3 +80,10 @@ def read_collection(
     nulls that the validating operators then quarantine.
     """
     return spark.read.format(fmt).schema(schema).options(**options).load(source)
+
+
+def empty_table(spark: SparkSession, ddl: str) -> DataFrame:
+    """An empty DataFrame with the schema ``ddl`` (``"a string, b bigint"``),
+    built without any Python-side data."""
+    fields = [f.strip().split(" ", 1) for f in ddl.split(",")]
+    return spark.range(0).selectExpr(*[f"CAST(NULL AS {t}) AS `{n}`" for n, t in fields])

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from textloom.sources.tables import empty_table
+
 
 def batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]], out_dir: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing ``fn(batch)`` for every named
@@ -33,7 +35,7 @@ def read_batches(spark: SparkSession, out_dir: str, name: str, schema: str) -> D
         return spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{out_dir}/{name}")
     except AnalysisException:
         # No batch has produced this output yet.
-        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+        return empty_table(spark, f"{schema}, batch_id bigint")
 
 
 def latest_per_key(df: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:
