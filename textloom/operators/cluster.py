@@ -97,15 +97,6 @@ def first_distinct_values(df: DataFrame, value: str, order: str, k: int) -> Data
     )
 
 
-def collect_centres(centres: DataFrame, k: int | None = None) -> list[list[float]]:
-    """Bring a small centre table (``cluster, center``) to the driver,
-    ordered by cluster number."""
-    rows = centres.orderBy("cluster").collect()
-    if k is not None and len(rows) > k:
-        raise ValueError("more centre rows than clusters")
-    return [list(r["center"]) for r in rows]
-
-
 def cluster_sums(assigned: DataFrame, dims: int, features: str = "features") -> DataFrame:
     """Per-cluster size and feature sums (partial + final aggregate)."""
     return assigned.groupBy("cluster").agg(
