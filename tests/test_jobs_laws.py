@@ -179,3 +179,20 @@ def test_edge_records_append_keeps_existing_documents(spark, tables, scratch):
     stored = spark.read.parquet(target)
     assert stored.count() == 2 * first
     assert stored.groupBy("from", "to").count().filter(F.col("count") != 2).count() == 0
+
+
+def test_declared_deduplicated_input_skips_the_shuffle(spark, odd, scratch, capsys):
+    from textloom.plans.common import DEDUPLICATED_COMMENTS
+
+    clean_dir = f"{scratch}/tables"
+    comments.comments_clean_ingest(spark, odd, out_dir=f"{scratch}/ingest")
+    spark.read.parquet(f"{scratch}/ingest/comments_clean").write.parquet(f"{clean_dir}/comments.parquet")
+    expected = rows(comments.comment_char_edges(spark, clean_dir).collect())
+    spark.conf.set(DEDUPLICATED_COMMENTS, "true")
+    try:
+        capsys.readouterr()
+        comments.clean_text(spark, clean_dir).explain()
+        assert "Exchange" not in capsys.readouterr().out
+        assert rows(comments.comment_char_edges(spark, clean_dir).collect()) == expected
+    finally:
+        spark.conf.unset(DEDUPLICATED_COMMENTS)
