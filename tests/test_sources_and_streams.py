@@ -116,3 +116,21 @@ def test_read_collection_with_explicit_schema(spark, scratch):
     ).write.text(f"{scratch}/docs")
     got = {r["_id"]: r["count"] for r in read_collection(spark, f"{scratch}/docs", SCHEMAS["char_graph"], "json").collect()}
     assert got == {"1": 3, "2": None}
+
+
+def test_days_are_utc_whatever_the_session_time_zone(spark, scratch):
+    from textloom.plans.daily_upsert import batch_pair_counts
+
+    late = dt.datetime(2026, 3, 1, 23, 30, tzinfo=dt.timezone.utc)
+    rows = [("0" * 24, 1, None, "ab", late, late)]
+    df = spark.createDataFrame(
+        rows, "_id string, article_id long, user_id long, content string, created_at timestamp, loaded_at timestamp"
+    )
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Shanghai", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            r = batch_pair_counts(df).first()
+            assert (r["first_day"], r["last_day"]) == (dt.date(2026, 3, 1), dt.date(2026, 3, 1)), zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

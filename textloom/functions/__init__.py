@@ -8,6 +8,7 @@ from textloom.functions.text import (
     grams,
     is_blank,
     shifted,
+    utc_day,
 )
 from textloom.functions.numeric import digit_vector, is_digit_string, parse_count
 from textloom.functions.ids import word_from_id, word_id
@@ -20,6 +21,7 @@ __all__ = [
     "grams",
     "is_blank",
     "shifted",
+    "utc_day",
     "digit_vector",
     "is_digit_string",
     "parse_count",

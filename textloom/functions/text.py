@@ -84,3 +84,9 @@ def is_blank(text: Column | str) -> Column:
     covers spaces, tabs, CR, LF and the other Unicode separators.
     """
     return _col(text).rlike(r"(?U)^\s*\z")
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(micros_per_day)).cast("int"))

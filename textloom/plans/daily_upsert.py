@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from textloom.functions import clean_text
-from textloom.operators.text import distinct_documents, pair_counts
+from textloom.functions import clean_text, shifted, utc_day
+from textloom.operators.text import distinct_documents, with_chars
 from textloom.plans.common import output_dir
 from textloom.sources.tables import empty_table, read_table
 
@@ -50,13 +50,14 @@ def current_edges(spark: SparkSession, store: str) -> DataFrame:
 
 
 def batch_pair_counts(comments: DataFrame) -> DataFrame:
-    """Pair counts of a batch with the batch days each pair was seen on."""
+    """Pair counts of a batch with the first and last load day each pair was
+    seen on, from one explode and one partial + final aggregate."""
     docs = distinct_documents(comments.select("_id", "content", "loaded_at")).select(
-        F.to_date("loaded_at").alias("day"), clean_text("content").alias("text")
+        utc_day(F.col("loaded_at")).alias("day"), clean_text("content").alias("text")
     )
-    per_day = pair_counts(docs, "text", by=("day",))
-    return per_day.groupBy("src", "dst").agg(
-        F.sum("weight").cast("long").alias("weight"),
+    pairs = with_chars(docs, "text", ("day",)).select("day", F.explode(shifted(F.col("_chars"), 2)).alias("p"))
+    return pairs.groupBy(F.col("p.c0").alias("src"), F.col("p.c1").alias("dst")).agg(
+        F.count(F.lit(1)).alias("weight"),
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
     )
@@ -73,7 +74,7 @@ def merge_batch(spark: SparkSession, store: str, comments: DataFrame, days: list
     if not todo:
         return False
     version = (merged_days(spark, store).agg(F.max("version")).first()[0] or 0) + 1
-    batch = comments.filter(F.to_date("loaded_at").isin(todo))
+    batch = comments.filter(utc_day(F.col("loaded_at")).isin(todo))
     new = batch_pair_counts(batch)
     old = current_edges(spark, store)
     merged = old.join(new.alias("n"), ["src", "dst"], "full_outer").select(
@@ -93,7 +94,7 @@ def merge_batch(spark: SparkSession, store: str, comments: DataFrame, days: list
 
 def pending_days(comments: DataFrame) -> list[dt.date]:
     """Distinct UTC days of ``loaded_at`` in the input, ascending."""
-    rows = comments.select(F.to_date("loaded_at").alias("day")).distinct().orderBy("day").collect()
+    rows = comments.select(utc_day(F.col("loaded_at")).alias("day")).distinct().orderBy("day").collect()
     return [r["day"] for r in rows]
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from textloom.functions import clean_text, code_points, shifted
+from textloom.functions import clean_text, code_points, shifted, utc_day
 from textloom.streaming.sinks import batch_writer, latest_per_key, read_batches
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,11 +28,6 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
 
 
-def utc_day(ts) -> F.Column:
-    """The UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 def pair_count_updates(comments: DataFrame, by_day: bool = False) -> DataFrame:
     """Streaming plan: distinct comments → cleaned pairs → running counts.
 
