@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from textloom.operators.cluster import assign, digit_features
-from textloom.streaming.sinks import batch_writer, read_batches
+from textloom.streaming.sinks import batch_writer, read_batches, shuffle_partitions
 
 ASSIGNMENT_SCHEMA = "_id string, cluster int, distance double"
 QUARANTINE_SCHEMA = "_id string, value string, reason string"
@@ -26,8 +26,10 @@ def start_assign(
     checkpoint: str,
     dims: int = 8,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start scoring a stream of ``_id, coordinate`` documents."""
+    """Start scoring a stream of ``_id, coordinate`` documents;
+    ``state_partitions`` as in :func:`start_pair_counts`."""
     distinct = coordinates.select("_id", "coordinate").dropDuplicates(["_id"])
     centres = [list(map(float, c)) for c in centres]
 
@@ -41,7 +43,8 @@ def start_assign(
         batch_writer({"assigned": assigned, "quarantine": quarantine}, out_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with shuffle_partitions(coordinates.sparkSession, state_partitions):
+        return writer.start()
 
 
 def read_assignments(spark: SparkSession, out_dir: str) -> DataFrame:

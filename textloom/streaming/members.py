@@ -12,13 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from textloom.operators.classify import parse_member_lines
-from textloom.streaming.sinks import batch_writer, read_batches
+from textloom.streaming.sinks import batch_writer, read_batches, shuffle_partitions
 
 MEMBER_SCHEMA = "source_file string, cluster int, id string, coordinate string"
 QUARANTINE_SCHEMA = "source_file string, value string, reason string"
 
 
-def start_member_import(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_member_import(
+    lines: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Parse a stream of ``value, source_file`` lines into member rows."""
 
     def members(batch: DataFrame) -> DataFrame:
@@ -31,7 +37,8 @@ def start_member_import(lines: DataFrame, out_dir: str, checkpoint: str, availab
         batch_writer({"members": members, "quarantine": quarantine}, out_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with shuffle_partitions(lines.sparkSession, state_partitions):
+        return writer.start()
 
 
 def read_members(spark: SparkSession, out_dir: str) -> DataFrame:

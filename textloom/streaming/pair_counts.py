@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textloom.functions import clean_text, code_points, shifted, utc_day
-from textloom.streaming.sinks import batch_writer, latest_per_key, read_batches
+from textloom.streaming.sinks import batch_writer, latest_per_key, read_batches, shuffle_partitions
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -43,16 +43,24 @@ def pair_count_updates(comments: DataFrame, by_day: bool = False) -> DataFrame:
 
 
 def start_pair_counts(
-    comments: DataFrame, out_dir: str, checkpoint: str, by_day: bool = False, available_now: bool = True
+    comments: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    by_day: bool = False,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the running pair count; each batch's updated counts go to
-    ``<out_dir>/updates/batch_id=<id>``."""
+    ``<out_dir>/updates/batch_id=<id>``.  ``state_partitions`` fixes the
+    number of state partitions of a new checkpoint (default: the session's
+    shuffle partitions)."""
     updates = pair_count_updates(comments, by_day)
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         batch_writer({"updates": lambda b: b}, out_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with shuffle_partitions(comments.sparkSession, state_partitions):
+        return writer.start()
 
 
 def read_pair_counts(spark: SparkSession, out_dir: str, by_day: bool = False) -> DataFrame:

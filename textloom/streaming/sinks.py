@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,3 +44,23 @@ def latest_per_key(df: DataFrame, keys: list[str], value_cols: list[str]) -> Dat
     return df.groupBy(*keys).agg(
         *[F.max_by(c, "batch_id").alias(c) for c in value_cols]
     )
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Start a streaming query with ``n`` shuffle (and state) partitions.
+
+    A stateful query fixes its number of state partitions when it first
+    starts with a new checkpoint, from the session's
+    ``spark.sql.shuffle.partitions``; the query copies the session at start,
+    so the setting is restored right after.  ``None`` keeps the session's.
+    """
+    if n is None:
+        yield
+        return
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
