@@ -15,6 +15,7 @@ def _points(spark, pts):
 
 
 def test_digit_features_quarantine(spark):
+    # Made-up coordinates, most of them deliberately malformed.
     df = spark.createDataFrame(
         [("a", "01234567"), ("b", "0123456"), ("c", "012345678"), ("d", "0123456x"), ("e", " 1234567"),
          ("f", "０1234567"), ("g", ""), ("h", None)],

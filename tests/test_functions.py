@@ -34,6 +34,7 @@ def test_code_points_split_by_code_point(spark):
 
 
 def test_parse_count_accepts_only_plain_non_negative_integers(spark):
+    # Made-up count texts, most of them deliberately malformed.
     values = [" 12 ", "007", "12.0", "-3", "１２", "n/a", "NaN", "", None, "9223372036854775807",
               "9223372036854775808", "00000000000000000000042", "1 2"]
     df = spark.createDataFrame([(v,) for v in values], "s string")

@@ -8,6 +8,7 @@ from textloom.operators import graph as G
 
 
 def test_edges_from_records_quarantines_unusable(spark):
+    # Made-up edge records, some deliberately unusable.
     records = spark.createDataFrame(
         [("1", "ab", "c", 3), ("2", "", "c", 1), ("3", None, "c", 1), ("4", "a", "b", None),
          ("5", " ", "😀x", -1), ("6", "a", "b", 0)],
@@ -24,7 +25,8 @@ def test_edges_from_records_quarantines_unusable(spark):
 
 
 def _edge_info(spark):
-    # seq, from, to, count, fromCount, toCount
+    # Made-up edge-info records (seq, from, to, count, fromCount, toCount);
+    # r4 and r5 carry deliberately invalid numbers.
     return spark.createDataFrame(
         [("r1", 1, "a", "b", "10", "5", "7"), ("r2", 2, "bx", "c", "11", "8", "2"), ("r3", 3, "c", "c", "12", "3", "4"),
          ("r4", 4, "d", "a", "1.5", "1", "1"), ("r5", 5, "a", "e", " 2 ", "１", "3")],
