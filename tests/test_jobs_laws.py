@@ -140,7 +140,7 @@ def test_comments_clean_ingest(spark, odd, scratch):
     raw = read_table(spark, odd, "comments").dropDuplicates(["_id"]).collect()
     expected = {r["_id"] for r in raw if r["content"] is not None and r["content"].strip() != ""}
     assert kept == expected
-    reasons = {r["_id"]: r["reason"] for r in spark.read.parquet(f"{scratch}/quarantine").collect()}
+    reasons = {r["_id"]: r["reason"] for r in comments.ingest_quarantine(spark, scratch).collect()}
     for r in raw:
         if r["content"] is None:
             assert reasons[r["_id"]] == "null"
@@ -186,7 +186,7 @@ def test_declared_deduplicated_input_skips_the_shuffle(spark, odd, scratch, caps
 
     clean_dir = f"{scratch}/tables"
     comments.comments_clean_ingest(spark, odd, out_dir=f"{scratch}/ingest")
-    spark.read.parquet(f"{scratch}/ingest/comments_clean").write.parquet(f"{clean_dir}/comments.parquet")
+    spark.read.parquet(f"{scratch}/ingest/ingest/status=clean").write.parquet(f"{clean_dir}/comments.parquet")
     expected = rows(comments.comment_char_edges(spark, clean_dir).collect())
     spark.conf.set(DEDUPLICATED_COMMENTS, "true")
     try:

@@ -10,14 +10,15 @@ backslashes; a character is one Unicode code point.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from textloom.functions import clean_text as clean_expr
 from textloom.functions import is_blank
 from textloom.operators import text as T
 from textloom.operators.pagerank import pagerank
-from textloom.plans.common import distinct_comments, materialize, output_dir, write_quarantine, write_report
-from textloom.sources.tables import read_table
+from textloom.plans.common import distinct_comments, materialize, output_dir, write_report
+from textloom.sources.tables import empty_table, read_table
 from textloom.sources.text_files import write_text_lines
 
 # Largest top-n whose id list is broadcast to pick the rows.
@@ -175,15 +176,34 @@ def approx_top_char_pairs(spark: SparkSession, tables_dir: str, n: int = 100) ->
 def comments_clean_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean comments table: one row per ``_id`` with non-blank content.
 
-    Rows with null or white-space-only content go to the quarantine with
-    ``_id`` and reason ``'null'`` or ``'blank'``.
+    Rows with null or white-space-only content are quarantined with ``_id``
+    and reason ``'null'`` or ``'blank'``.  Both outputs come from one pass:
+    the de-duplicated rows are written once, split by status into
+    ``<out>/ingest/status=clean`` (the clean table) and
+    ``<out>/ingest/status=quarantined``, so the comments are scanned and
+    shuffled a single time.
     """
     out = output_dir(spark, "comments_clean_ingest", out_dir)
     docs = T.distinct_documents(read_table(spark, tables_dir, "comments"))
     reason = F.when(F.col("content").isNull(), F.lit("null")).when(is_blank("content"), F.lit("blank"))
-    tagged = docs.withColumn("_reason", reason)
-    write_quarantine(tagged.filter(F.col("_reason").isNotNull()).select("_id", F.col("_reason").alias("reason")), out)
-    return materialize(tagged.filter(F.col("_reason").isNull()).drop("_reason"), f"{out}/comments_clean")
+    tagged = docs.withColumn("reason", reason).withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined"))
+    )
+    tagged.write.mode("errorifexists").partitionBy("status").parquet(f"{out}/ingest")
+    columns = [f.name for f in docs.schema.fields]
+    try:
+        return spark.read.schema(docs.schema).parquet(f"{out}/ingest/status=clean").select(*columns)
+    except AnalysisException:
+        # Every row was quarantined.
+        return empty_table(spark, docs.schema)
+
+
+def ingest_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """The rows :func:`comments_clean_ingest` quarantined: ``_id, reason``."""
+    try:
+        return spark.read.parquet(f"{out}/ingest/status=quarantined").select("_id", "reason")
+    except AnalysisException:
+        return empty_table(spark, "_id string, reason string")
 
 
 def ngram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ meaning of a query.  Only the columns a query selects are read from Parquet
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     LongType,
     StringType,
@@ -82,8 +83,11 @@ def read_collection(
     return spark.read.format(fmt).schema(schema).options(**options).load(source)
 
 
-def empty_table(spark: SparkSession, ddl: str) -> DataFrame:
-    """An empty DataFrame with the schema ``ddl`` (``"a string, b bigint"``),
-    built without any Python-side data."""
-    fields = [f.strip().split(" ", 1) for f in ddl.split(",")]
+def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """An empty DataFrame with ``schema`` (a ``StructType`` or a simple DDL
+    string such as ``"a string, b bigint"``), built without any Python-side
+    data."""
+    if isinstance(schema, StructType):
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    fields = [f.strip().split(" ", 1) for f in schema.split(",")]
     return spark.range(0).selectExpr(*[f"CAST(NULL AS {t}) AS `{n}`" for n, t in fields])
