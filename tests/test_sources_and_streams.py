@@ -134,3 +134,21 @@ def test_days_are_utc_whatever_the_session_time_zone(spark, scratch):
             assert (r["first_day"], r["last_day"]) == (dt.date(2026, 3, 1), dt.date(2026, 3, 1)), zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_compacted_pair_counts_read_the_same(spark, scratch):
+    from textloom.streaming.pair_counts import compact_pair_counts
+
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    batches = [[_comment(1, "abab")], [_comment(2, "ba")], [_comment(3, "abc")]]
+    for i, rows in enumerate(batches[:2]):
+        _land(spark, rows, f"{scratch}/landing/b{i}")
+        start_pair_counts(table_stream(spark, "comments", f"{scratch}/landing/*", 1), out, ckpt).awaitTermination()
+    before = sorted(tuple(r) for r in read_pair_counts(spark, out).collect())
+    last = compact_pair_counts(spark, out)
+    assert last is not None and compact_pair_counts(spark, out) == last
+    assert sorted(tuple(r) for r in read_pair_counts(spark, out).collect()) == before
+    _land(spark, batches[2], f"{scratch}/landing/b2")
+    start_pair_counts(table_stream(spark, "comments", f"{scratch}/landing/*", 1), out, ckpt).awaitTermination()
+    got = {(r["src"], r["dst"]): r["weight"] for r in read_pair_counts(spark, out).collect()}
+    assert got == {("a", "b"): 3, ("b", "a"): 2, ("b", "c"): 1}

@@ -12,6 +12,7 @@ comments, so clusters should use the RocksDB state store
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -63,8 +64,56 @@ def start_pair_counts(
         return writer.start()
 
 
-def read_pair_counts(spark: SparkSession, out_dir: str, by_day: bool = False) -> DataFrame:
-    """Current counts: ``[day,] src, dst, weight``."""
+def _keys(by_day: bool) -> tuple[list[str], str]:
     keys = (["day"] if by_day else []) + ["src", "dst"]
     schema = ("day date, " if by_day else "") + "src string, dst string, weight bigint"
-    return latest_per_key(read_batches(spark, out_dir, "updates", schema), keys, ["weight"])
+    return keys, schema
+
+
+def _newest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
+    try:
+        snaps = spark.read.parquet(f"{out_dir}/snapshots")
+    except AnalysisException:
+        # Nothing has been compacted yet.
+        return None
+    return snaps.agg(F.max("upto")).first()[0]
+
+
+def _counts(spark: SparkSession, out_dir: str, by_day: bool, last: int | None = None) -> DataFrame:
+    """Counts as of batch ``last`` (all batches when None): the newest
+    snapshot, if any, with the later batches applied on top."""
+    keys, schema = _keys(by_day)
+    updates = read_batches(spark, out_dir, "updates", schema)
+    if last is not None:
+        updates = updates.filter(F.col("batch_id") <= last)
+    upto = _newest_snapshot(spark, out_dir)
+    if upto is not None:
+        snapshot = spark.read.schema(schema).parquet(f"{out_dir}/snapshots/upto={upto}")
+        updates = snapshot.withColumn("batch_id", F.lit(upto).cast("long")).unionByName(
+            updates.filter(F.col("batch_id") > upto)
+        )
+    return latest_per_key(updates, keys, ["weight"])
+
+
+def read_pair_counts(spark: SparkSession, out_dir: str, by_day: bool = False) -> DataFrame:
+    """Current counts: ``[day,] src, dst, weight``.
+
+    Starts from the newest snapshot written by :func:`compact_pair_counts`
+    (if any) and applies only the batches after it.
+    """
+    return _counts(spark, out_dir, by_day)
+
+
+def compact_pair_counts(spark: SparkSession, out_dir: str, by_day: bool = False) -> int | None:
+    """Fold every batch written so far into one snapshot table,
+    ``<out_dir>/snapshots/upto=<last batch id>``, so later reads start from
+    it instead of re-reading all batch folders.  Safe while the stream runs:
+    batches after the snapshot are applied on top when reading.  Returns the
+    last batch id folded in (None when nothing has been written).
+    """
+    _, schema = _keys(by_day)
+    last = read_batches(spark, out_dir, "updates", schema).agg(F.max("batch_id")).first()[0]
+    if last is None or last == _newest_snapshot(spark, out_dir):
+        return last
+    _counts(spark, out_dir, by_day, last).write.mode("errorifexists").parquet(f"{out_dir}/snapshots/upto={last}")
+    return last
