@@ -99,10 +99,8 @@ def first_distinct_values(df: DataFrame, value: str, order: str, k: int) -> Data
 
 def cluster_sums(assigned: DataFrame, dims: int, features: str = "features") -> DataFrame:
     """Per-cluster size and feature sums (partial + final aggregate)."""
-    return assigned.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("size"),
-        *[F.sum(F.col(features)[j]).alias(f"s{j}") for j in range(dims)],
-    )
+    sums = [F.expr(f"sum(`{features}`[{j}]) AS s{j}") for j in range(dims)]
+    return assigned.groupBy("cluster").agg(F.expr("count(1) AS size"), *sums)
 
 
 def lloyd(
