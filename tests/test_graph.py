@@ -52,8 +52,8 @@ def test_total_frequency_of_nothing_is_zero(spark):
 
 def _people_graph(spark):
     people = spark.createDataFrame(
-        [(3, "rxin", "student"), (7, "jgonzal", "postdoc"), (5, "franklin", "professor"), (2, "istoica", "professor"),
-         (7, "jgonzal", "visitor"), (8, None, "Postdoc"), (4, "loner", None)],
+        [(3, "mira", "student"), (7, "tobias", "postdoc"), (5, "yusuf", "professor"), (2, "ingrid", "professor"),
+         (7, "tobias", "visitor"), (8, None, "Postdoc"), (4, "loner", None)],
         "id long, name string, position string",
     )
     rels = spark.createDataFrame(
@@ -66,7 +66,7 @@ def _people_graph(spark):
 def test_property_graph_defaults_and_duplicates(spark):
     people, rels = _people_graph(spark)
     v = {r["id"]: (r["name"], r["position"], r["present"]) for r in G.property_graph_vertices(people, rels).collect()}
-    assert v[7] == ("jgonzal", "postdoc", True)  # smallest of the two rows
+    assert v[7] == ("tobias", "postdoc", True)  # smallest of the two rows
     assert v[9] == ("John Doe", "Missing", False)
     assert v[8] == (None, "Postdoc", True) and v[4] == ("loner", None, True)
     assert len(v) == 7
@@ -79,7 +79,7 @@ def test_triplets_render_lines(spark):
     t = G.triplets(G.property_graph_vertices(people, rels), rels)
     lines = sorted(r["text"] for r in t.collect())
     assert lines == sorted([
-        "rxin Collaborator jgonzal", "franklin Advisor rxin", "istoica Colleague franklin",
-        "franklin PI jgonzal", "franklin PI jgonzal", "franklin  John Doe",
+        "mira Collaborator tobias", "yusuf Advisor mira", "ingrid Colleague yusuf",
+        "yusuf PI tobias", "yusuf PI tobias", "yusuf  John Doe",
     ])
     assert t.filter(F.col("dst") == 9).first()["dst_name"] == "John Doe"

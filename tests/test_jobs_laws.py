@@ -181,18 +181,26 @@ def test_edge_records_append_keeps_existing_documents(spark, tables, scratch):
     assert stored.groupBy("from", "to").count().filter(F.col("count") != 2).count() == 0
 
 
-def test_declared_deduplicated_input_skips_the_shuffle(spark, odd, scratch, capsys):
-    from textloom.plans.common import DEDUPLICATED_COMMENTS
-
-    clean_dir = f"{scratch}/tables"
-    comments.comments_clean_ingest(spark, odd, out_dir=f"{scratch}/ingest")
-    spark.read.parquet(f"{scratch}/ingest/ingest/status=clean").write.parquet(f"{clean_dir}/comments.parquet")
-    expected = rows(comments.comment_char_edges(spark, clean_dir).collect())
-    spark.conf.set(DEDUPLICATED_COMMENTS, "true")
-    try:
-        capsys.readouterr()
-        comments.clean_text(spark, clean_dir).explain()
-        assert "Exchange" not in capsys.readouterr().out
-        assert rows(comments.comment_char_edges(spark, clean_dir).collect()) == expected
-    finally:
-        spark.conf.unset(DEDUPLICATED_COMMENTS)
+def test_text_export_refuses_an_existing_target_and_leaves_nothing_behind(spark, odd, scratch):
+    import shutil
+
+    from textloom.plans import comments
+
+    target = f"{scratch}/taken"
+    spark.range(1).selectExpr("'x' AS value").write.text(target)
+    with pytest.raises(FileExistsError):
+        comments.edge_text_export(spark, odd, target)
+    shutil.rmtree(target)
+    assert comments.edge_text_export(spark, odd, target).count() > 0
+
+
+def test_daily_merge_makes_a_version_for_each_day(spark, odd, scratch):
+    from textloom.plans import daily_upsert as U
+
+    comments = spark.read.parquet(f"{odd}/comments.parquet")
+    days = U.pending_days(comments)[:3]
+    first = comments.filter(F.to_date("loaded_at").isin(days))
+    first.write.parquet(f"{scratch}/days/comments.parquet")
+    U.edge_counts_daily_upsert(spark, f"{scratch}/days", f"{scratch}/store")
+    merged = U.merged_days(spark, f"{scratch}/store")
+    assert sorted((r.day, r.version) for r in merged.collect()) == [(d, n) for n, d in enumerate(days, 1)]

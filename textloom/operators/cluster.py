@@ -19,9 +19,6 @@ from pyspark.sql.window import Window
 from textloom.functions import digit_vector, is_digit_string
 from textloom.operators.checked import Checked
 
-# Upper bound on k * dims for centres inlined into an expression.
-MAX_INLINE_CENTRE_VALUES = 100_000
-
 
 def digit_features(df: DataFrame, col: str = "coordinate", dims: int = 8, key: str = "_id") -> Checked:
     """Valid rows get ``features``: the digit values as doubles.
@@ -42,8 +39,6 @@ def _check_centres(centres: Sequence[Sequence[float]]) -> None:
     dims = len(centres[0])
     if any(len(c) != dims for c in centres):
         raise ValueError("centres differ in dimension")
-    if len(centres) * dims > MAX_INLINE_CENTRE_VALUES:
-        raise ValueError("too many centre values to inline; use fewer or smaller centres")
 
 
 def _double(v: float) -> str:
@@ -153,13 +148,16 @@ def kmeans_fit(
 ) -> list[list[float]]:
     """Euclidean k-means with Spark ML: k-means|| initialisation (the
     parallel form of k-means++) and Lloyd steps until no centre moves more
-    than ``tol`` or ``max_iter`` is reached.  Returns the ``k`` centres."""
+    than ``tol`` or ``max_iter`` is reached.  Returns ``k`` centres; with
+    fewer different vectors than that, the last one repeats and the clusters
+    beyond it stay empty."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     vecs = df.select(array_to_vector(F.col(features)).alias("features"))
     model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, featuresCol="features").fit(vecs)
-    return [list(map(float, c)) for c in model.clusterCenters()]
+    centres = [list(map(float, c)) for c in model.clusterCenters()]
+    return centres + centres[-1:] * (k - len(centres))
 
 
 def centre_table(spark, centres: Sequence[Sequence[float]]) -> DataFrame:

@@ -206,18 +206,19 @@ def top_pairs(pairs: DataFrame, n: int = 100) -> DataFrame:
     return pairs.orderBy(F.col("weight").desc(), "src", "dst").limit(n)
 
 
-def distinct_chars_per_group(docs: DataFrame, key: str, text_col: str = "content", rsd: float = 0.01) -> DataFrame:
-    """Estimated number of different characters per ``key``.
+def distinct_chars_per_group(docs: DataFrame, key: str, text_col: str = "content") -> DataFrame:
+    """Number of different characters per ``key``.
 
-    HyperLogLog++ sketches are built map-side, so a key holding a large share
-    of the rows still sends one small sketch per task.  A group whose texts
-    are all null or empty gets 0.
+    Counted exactly: each task first drops repeats, so a key holding a large
+    share of the rows sends its alphabet and not its texts.  A group whose
+    texts are all null or empty gets 0.
     """
     return (
         with_chars(docs, text_col, (key,))
         .select(key, F.explode_outer(_chars()).alias("c"))
+        .distinct()
         .groupBy(key)
-        .agg(F.approx_count_distinct("c", rsd).alias("distinct_chars"))
+        .agg(F.count("c").alias("distinct_chars"))
     )
 
 

@@ -20,9 +20,7 @@ from textloom.operators.pagerank import pagerank
 from textloom.plans.common import distinct_comments, materialize, output_dir, write_report
 from textloom.sources.tables import empty_table, read_table
 from textloom.sources.text_files import write_text_lines
-
-# Largest top-n whose id list is broadcast to pick the rows.
-MAX_BROADCAST_HEAD = 1_000_000
+from textloom.sources.workspace import path_exists
 
 
 def _cleaned(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
@@ -51,8 +49,6 @@ def head_of(comments: DataFrame, n: int) -> DataFrame:
     if n == 0:
         return T.distinct_documents(comments)
     ids = comments.select("_id").distinct().orderBy("_id").limit(n)
-    if n <= MAX_BROADCAST_HEAD:
-        ids = F.broadcast(ids)
     return T.distinct_documents(comments.join(ids, "_id", "left_semi"))
 
 
@@ -86,9 +82,12 @@ def _edge_line():
 def edge_text_export(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """``src, dst, line``: merged pair counts rendered as ``(src,dst,weight)``
     and written as text to ``path``, which must not exist yet."""
-    target = path or f"{output_dir(spark, 'edge_text_export', None)}/edges_text"
+    out = output_dir(spark, "edge_text_export", None)
+    target = path or f"{out}/edges_text"
+    if path_exists(spark, target):
+        raise FileExistsError(f"the target of the export exists: {target}")
     edges = T.pair_counts(_cleaned(spark, tables_dir), "text")
-    lines = materialize(edges.select("src", "dst", _edge_line().alias("line")), f"{target}_table")
+    lines = materialize(edges.select("src", "dst", _edge_line().alias("line")), f"{out}/edges_table")
     write_text_lines(lines, "line", target)
     return lines
 
@@ -221,6 +220,13 @@ def bigram_edge_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.bigram_edge_ids(distinct_comments(spark, tables_dir, "content"), "content")
 
 
+def bigram_vertex_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``id, word``: the vertices of the word graph, each word recovered from
+    its numeric id alone."""
+    vertices = T.word_vertices(distinct_comments(spark, tables_dir, "content"), "content")
+    return T.word_labels(vertices.select("id"))
+
+
 def word_graph_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``id, word, freq``: vertices of the overlapping-word graph."""
     return T.word_vertices(distinct_comments(spark, tables_dir, "content"), "content")

@@ -41,22 +41,11 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-# Session setting declaring that the comments tables read by the jobs already
-# hold one row per _id (for example the output of comments_clean_ingest).
-DEDUPLICATED_COMMENTS = "spark.textloom.comments.deduplicated"
-
-
 def distinct_comments(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
     """Comments with one row per ``_id`` and only the columns asked for.
 
-    Selecting before de-duplicating keeps the shuffle to those columns.  The
-    de-duplication shuffles the comment text once; when the session declares
-    the input de-duplicated already (``spark.textloom.comments.deduplicated
-    = true``, e.g. after running :func:`comments_clean_ingest` once), it is
-    skipped and the jobs start from the scan directly.
+    Selecting before de-duplicating keeps the shuffle to those columns.
     """
     comments = read_table(spark, tables_dir, "comments")
     wanted = ["_id", *[c for c in cols if c != "_id"]]
-    if spark.conf.get(DEDUPLICATED_COMMENTS, "false").lower() == "true":
-        return comments.select(*wanted)
     return distinct_documents(comments.select(*wanted), "_id")

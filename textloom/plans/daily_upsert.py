@@ -18,6 +18,8 @@ pending days in one batch gives the same table as merging them one by one.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,7 +76,10 @@ def merge_batch(spark: SparkSession, store: str, comments: DataFrame, days: list
     if not todo:
         return False
     version = (merged_days(spark, store).agg(F.max("version")).first()[0] or 0) + 1
-    batch = comments.filter(utc_day(F.col("loaded_at")).isin(todo))
+    # Ranges of the stored column, which the scan can skip row groups by.
+    starts = [dt.datetime.combine(d, dt.time(), dt.timezone.utc) for d in todo]
+    on = [(F.col("loaded_at") >= s) & (F.col("loaded_at") < s + dt.timedelta(days=1)) for s in starts]
+    batch = comments.filter(reduce(or_, on))
     new = batch_pair_counts(batch)
     old = current_edges(spark, store)
     merged = old.join(new.alias("n"), ["src", "dst"], "full_outer").select(
@@ -102,7 +107,7 @@ def edge_counts_daily_upsert(
     spark: SparkSession,
     tables_dir: str,
     store: str | None = None,
-    days_per_batch: int = 0,
+    days_per_batch: int = 1,
 ) -> DataFrame:
     """Merge every day of newly loaded comments into the pair table at
     ``store`` and return the final table ``src, dst, weight, first_day,
