@@ -34,6 +34,9 @@ STEM = 5
 #: Log-likelihood ratio that a text reaches by chance for each e-fold of its
 #: distinct words, and that at which its score is one half, and the slope there.
 BY_CHANCE, HALF, SLOPE = 3.0, -0.3, 0.5
+#: Up to so many labels are sent to every executor, some dozen MB, which saves
+#: moving the texts; more are joined by shuffling both sides.
+SENT_LABELS = 1_000_000
 #: A word's end, and what stands before its start.
 EDGE = "\x00"
 
@@ -153,6 +156,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """
     words = F.array_distinct(plain_words(F.lower(F.col(text_col)))).alias("words")
     known = labels.select(F.col("doc_id").alias("labelled"), "toxic").dropna().distinct()
+    if known.limit(SENT_LABELS + 1).count() <= SENT_LABELS:
+        known = F.broadcast(known)
     texts = docs.select(F.col(id_col).alias("labelled"), F.col(text_col)).join(known, "labelled").select("toxic", words)
     model = docs.sparkSession.sparkContext.broadcast(fit_language_models(texts))
 
