@@ -135,7 +135,8 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     prints = stored(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(fingerprint_links(first.select("fingerprint"), radius))
+    links = stored(fingerprint_links(first.select("fingerprint"), radius), "fingerprint-links")
+    groups = connected_components(links)
     named = first.join(groups, first.fingerprint == groups.node, "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )

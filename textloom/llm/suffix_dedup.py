@@ -56,9 +56,12 @@ def run_hashes(words: np.ndarray) -> np.ndarray:
 
 
 def minimisers(runs: np.ndarray) -> np.ndarray:
-    """Places of the smallest hash among any SPREAD neighbours, the last of
-    equal ones.  A text with fewer runs has none: it is too short to share a
-    passage."""
+    """Places of the smallest hash among any SPREAD neighbours.
+
+    Where a text repeats the same few words on and on, every place would be
+    one; there, those half a SPREAD apart are enough.  A text with fewer runs
+    has none: it is too short to share a passage.
+    """
     if len(runs) < SPREAD:
         return np.zeros(0, np.int64)
     # The least over a window of any length, from windows of doubling length.
@@ -75,7 +78,10 @@ def minimisers(runs: np.ndarray) -> np.ndarray:
         most = np.maximum(most[:-width], most[width:])
         width *= 2
     most = np.maximum(most[: len(runs)], most[SPREAD - width :][: len(runs)])
-    return np.flatnonzero(runs == most)
+    at = np.flatnonzero(runs == most)
+    again = np.concatenate([[False], (runs[at[1:]] == runs[at[:-1]]) & (np.diff(at) < SPREAD // 2)])
+    step = (at - np.maximum.accumulate(np.where(again, 0, at))) // (SPREAD // 2)
+    return at[~again | np.concatenate([[False], np.diff(step) != 0])]
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
