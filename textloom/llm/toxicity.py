@@ -32,7 +32,8 @@ SLOT_BITS = (12, 14, 17, 19, 20)
 #: Letters that the forms of one expression begin with.
 STEM = 5
 #: Log-likelihood ratio that a text reaches by chance for each e-fold of its
-#: distinct words, and that at which its score is one half, and the slope there.
+#: distinct words (and ten more, as short texts vary), what it must exceed that
+#: by for a score of one half, and the slope there.
 BY_CHANCE, HALF, SLOPE = 3.0, -0.3, 0.5
 #: Up to so many labels are sent to every executor, some dozen MB, which saves
 #: moving the texts; more are joined by shuffling both sides.
@@ -144,7 +145,7 @@ def text_scores(model: LanguageModels, lists: pa.ListArray) -> np.ndarray:
         which, text = coded.indices.to_numpy(), np.repeat(np.arange(len(lists)), sizes)
         expressions, of = np.unique(text * len(stems) + stem[which], return_inverse=True)
         np.maximum.at(best, expressions // len(stems), np.bincount(of, ratios[which]))
-    return 1 / (1 + np.exp(np.clip(-SLOPE * (best - BY_CHANCE * np.log1p(sizes) - HALF), -50, 50)))
+    return 1 / (1 + np.exp(np.clip(-SLOPE * (best - BY_CHANCE * np.log(sizes + 10) - HALF), -50, 50)))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -152,7 +153,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     ``labels`` (doc_id, toxic 0 or 1) says which documents to learn from; rows
     with a null are no labels.  A text without words shows nothing toxic and
-    has the score of the shortest ordinary text.
+    scores next to nothing.
     """
     words = F.array_distinct(plain_words(F.lower(F.col(text_col)))).alias("words")
     known = labels.select(F.col("doc_id").alias("labelled"), "toxic").dropna().distinct()

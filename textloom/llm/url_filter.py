@@ -68,7 +68,7 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
         F.when(t.contains("://"), t)
         .when(t.startswith("//"), F.concat(F.lit("http:"), t))
         .when(t.startswith("/"), F.concat("origin", t))
-        .otherwise(F.concat(F.regexp_replace("folder", "/?$", "/"), t))
+        .otherwise(F.concat(F.when(F.endswith("folder", F.lit("/")), F.col("folder")).otherwise(F.concat("folder", F.lit("/"))), t))
     )
     named = pages.select(url.alias("source"), origin.alias("origin"), folder.alias("folder"), F.explode(targets).alias("target"))
     return named.filter("target != '' and origin != ''").select("source", whole.alias("target"))
