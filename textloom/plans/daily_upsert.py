@@ -45,8 +45,11 @@ def merged_days(spark: SparkSession, store: str) -> DataFrame:
 
 def current_edges(spark: SparkSession, store: str) -> DataFrame:
     """The latest committed version of the pair table (empty at first)."""
-    latest = merged_days(spark, store).agg(F.max("version")).first()[0]
-    if latest is None:
+    return _version(spark, store, merged_days(spark, store).agg(F.max("version")).first()[0])
+
+
+def _version(spark: SparkSession, store: str, latest: int | None) -> DataFrame:
+    if not latest:
         return empty_table(spark, _EDGE_SCHEMA)
     return spark.read.schema(_EDGE_SCHEMA).parquet(f"{store}/edges/v{latest:08d}")
 
@@ -71,17 +74,18 @@ def merge_batch(spark: SparkSession, store: str, comments: DataFrame, days: list
     Days already merged are dropped from the batch; returns False when
     nothing was left to merge.
     """
-    done = {r["day"] for r in merged_days(spark, store).collect()}
-    todo = sorted(set(days) - done)
+    done = {r["day"]: r["version"] for r in merged_days(spark, store).collect()}
+    todo = sorted(set(days) - set(done))
     if not todo:
         return False
-    version = (merged_days(spark, store).agg(F.max("version")).first()[0] or 0) + 1
+    latest = max(done.values(), default=0)
+    version = latest + 1
     # Ranges of the stored column, which the scan can skip row groups by.
     starts = [dt.datetime.combine(d, dt.time(), dt.timezone.utc) for d in todo]
     on = [(F.col("loaded_at") >= s) & (F.col("loaded_at") < s + dt.timedelta(days=1)) for s in starts]
     batch = comments.filter(reduce(or_, on))
     new = batch_pair_counts(batch)
-    old = current_edges(spark, store)
+    old = _version(spark, store, latest)
     merged = old.join(new.alias("n"), ["src", "dst"], "full_outer").select(
         "src",
         "dst",
