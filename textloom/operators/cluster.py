@@ -93,9 +93,10 @@ def first_distinct_values(df: DataFrame, value: str, order: str, k: int) -> Data
 
 
 def cluster_sums(assigned: DataFrame, dims: int, features: str = "features") -> DataFrame:
-    """Per-cluster size and feature sums (partial + final aggregate)."""
-    sums = [F.expr(f"sum(`{features}`[{j}]) AS s{j}") for j in range(dims)]
-    return assigned.groupBy("cluster").agg(F.expr("count(1) AS size"), *sums)
+    """Per-cluster size and feature sums of vectors that stand for ``copies``
+    rows each (partial + final aggregate)."""
+    sums = [F.expr(f"sum(copies * `{features}`[{j}]) AS s{j}") for j in range(dims)]
+    return assigned.groupBy("cluster").agg(F.expr("sum(copies) AS size"), *sums)
 
 
 def lloyd(
@@ -111,12 +112,13 @@ def lloyd(
     number) and moves each centre to its members' mean; a centre without
     members stays.  Stops after the first iteration in which no centre moves
     more than ``tol``, or after ``max_iter`` iterations.  Returns the final
-    centres and the number of iterations run.
+    centres and the number of iterations run.  Equal vectors are grouped once
+    and counted together in every iteration.
     """
     centres = [list(map(float, c)) for c in initial_centres]
     _check_centres(centres)
     dims = len(centres[0])
-    data = df.select(features).persist()
+    data = df.groupBy(features).agg(F.count(F.lit(1)).alias("copies")).persist()
     try:
         it = 0
         while it < max_iter:

@@ -22,7 +22,7 @@ DIMS = 8
 
 def _features(spark: SparkSession, tables_dir: str, job: str, out_dir: str | None):
     out = output_dir(spark, job, out_dir)
-    coords = distinct_documents(read_table(spark, tables_dir, "coordinates"))
+    coords = materialize(distinct_documents(read_table(spark, tables_dir, "coordinates")), f"{out}/distinct")
     checked = K.digit_features(coords, "coordinate", DIMS)
     write_quarantine(checked.quarantine, out)
     return checked.rows, out
@@ -47,10 +47,8 @@ def kmeans_fit(
     """``cluster, center, size``: k-means (k-means|| start) over all valid
     vectors; sizes count the rows nearest to each final centre."""
     rows, _ = _features(spark, tables_dir, "kmeans_fit", out_dir)
-    rows = rows.select("features").persist()
     centres = K.kmeans_fit(rows, k, max_iter, seed)
-    report = K.cluster_report(K.assign(rows, centres), centres)
-    return report
+    return K.cluster_report(K.assign(rows, centres), centres)
 
 
 def kmeans_from_initial_centers(
@@ -59,7 +57,6 @@ def kmeans_from_initial_centers(
     """``cluster, center, size`` after Lloyd iterations from the first ``k``
     distinct coordinates in ``_id`` order."""
     rows, _ = _features(spark, tables_dir, "kmeans_from_initial_centers", out_dir)
-    rows = rows.persist()
     centres, _ = K.lloyd(rows, fixed_centres(rows, k), max_iter=max_iter)
     return K.cluster_report(K.assign(rows, centres), centres)
 
@@ -101,7 +98,6 @@ def cluster_members_export(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def _cluster_all(spark, tables_dir, job, k, max_iter, seed, out_dir):
     rows, out = _features(spark, tables_dir, job, out_dir)
-    rows = rows.select("_id", "coordinate", "features").persist()
     centres = K.kmeans_fit(rows, k, max_iter, seed)
     assigned = K.assign(rows, centres)
     spark_centres = K.centre_table(spark, centres)
@@ -136,7 +132,7 @@ def cluster_then_classify(
     the test ids of each outcome are written as text."""
     assigned, _, out = _cluster_all(spark, tables_dir, "cluster_then_classify", k, max_iter, seed, out_dir)
     labelled = C.keyed_split(C.label_one_vs_rest(assigned, target), "_id", seed, weights)
-    labelled = labelled.select(F.col("_id").alias("id"), "label", "features", "split").persist()
+    labelled = labelled.select(F.col("_id").alias("id"), "label", "features", "split")
     model = C.naive_bayes_scores(C.naive_bayes_fit(labelled.filter(F.col("split") == "train"), DIMS))
     scored = C.naive_bayes_predict(labelled.filter(F.col("split") == "test"), model)
     scored = materialize(scored.select("id", "label", "prediction", C.outcome().alias("outcome")), f"{out}/scored")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from textloom.operators import graph as G
 from textloom.operators.pagerank import pagerank
-from textloom.plans.common import output_dir, write_quarantine, write_report
+from textloom.plans.common import materialize, output_dir, write_quarantine, write_report
 from textloom.sources.tables import read_table
 
 
@@ -61,7 +61,7 @@ def character_rank(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """PageRank of the edge-info graph with each character's frequency:
     ``token, freq, rank``; the total frequency is reported beside it."""
     rows, out = _valid(spark, tables_dir, "character_rank", out_dir)
-    rows = rows.persist()
+    rows = materialize(rows, f"{out}/valid")
     lookup = G.frequency_lookup(rows)
     edges = rows.select("src", "dst")
     ranks = pagerank(edges)

@@ -47,3 +47,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``, in any store that the session reads."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
     return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run wrote below :func:`new_output_dir` and no longer reads."""
+    if f"{checkpoint_root(spark)}/textloom-output/" not in path:
+        raise ValueError(f"not a folder of this run: {path}")
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)
