@@ -84,6 +84,8 @@ class WordEndTokenizer:
         self.bytes = _byte_names()
         self.compatible: dict[tuple[int, int], bool] = {}
         self.known: dict[str, bytes] = {}
+        # The same word comes with many a punctuation mark and in either case.
+        self.short_word = functools.lru_cache(KEPT_WORDS)(self.word)
 
     def _fits(self, a: int, b: int) -> bool:
         """Whether merging leaves the border between tokens a and b alone.
@@ -145,7 +147,7 @@ class WordEndTokenizer:
                 ids.append(self.special[part])
             else:
                 for piece in self.pieces(self.normalize(part)):
-                    ids += self.word(piece)
+                    ids += self.short_word(piece) if len(piece) < 100 else self.word(piece)
         return np.array(ids, "<u4").tobytes()
 
     def encode(self, text: str) -> np.ndarray:
