@@ -83,6 +83,22 @@ def test_shared_passages_are_cut_once(docs):
     assert texts[30] == "" and texts[31] == "end"
 
 
+def test_every_word_of_a_passage_shared_to_different_extents_survives(spark):
+    rng = random.Random(11)
+    for start in range(0, 60, 3):
+        common, more = prose(rng, 70), prose(rng, 60)
+        ends = [f"end{k} {prose(rng, 59)}" for k in range(3)]
+        texts = [f"{prose(rng, 19)} start {common} {ends[0]}", f"{common} {more} {ends[1]}", f"{prose(rng, 9)} {common} {more} {ends[2]}"]
+        rows = [(start + k, t) for k, t in enumerate(texts)]
+        triples = rows if not start else triples + rows
+    cut = {r.doc_id: r.text.split() for r in suffix_dedup.without_repeats(spark.createDataFrame(triples, "doc_id bigint, text string")).collect()}
+    for start in range(0, 60, 3):
+        whole = [triples[start + k][1].split() for k in range(3)]
+        assert cut[start] == whole[0]
+        assert cut[start + 1] == whole[1][70:]
+        assert cut[start + 2] == whole[2][:9] + whole[2][-60:]
+
+
 def test_benchmark_passages_with_replaced_words_are_found(spark, docs):
     words = docs.filter("doc_id = 4").first().text.split()[30:60]
     words[9] = words[21] = "other"

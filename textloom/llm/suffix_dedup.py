@@ -1,11 +1,10 @@
-"""Passages that documents share, by a sparse suffix array.
-
-Of all suffixes of all texts, only those are kept that begin at a minimiser:
-the run of ``RUN`` words with the smallest hash among ``SPREAD`` neighbouring
-runs.  Equal passages choose equal minimisers, so any two copies of a passage
-of RUN + SPREAD - 1 words keep a common suffix.  The suffixes are sorted by
-their words, which brings copies next to each other, and each is compared with
-its neighbours and extended to the left and the right.
+"""Passages that documents share, found as equal runs of words.
+
+Every run of ``PASSAGE`` words is hashed.  For each, the smallest document id
+that has it is looked up, so a word counts as repeated only where it stands in
+a run that a document with a smaller id has as a whole.  Runs meet by the
+smallest hash of a shorter run within them, which neighbours mostly have in
+common: they travel together, and most travel with nothing to meet.
 """
 
 from __future__ import annotations
@@ -17,20 +16,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textloom.llm.common import stored
-
-#: Words in a minimiser's run, and runs among which it is the smallest.
-RUN, SPREAD = 12, 39
 #: Words of a shared passage, at least.
-PASSAGE = RUN + SPREAD - 1
-#: Words that are kept to either side of a minimiser's run.  With these, a
-#: passage's length is known to be enough, and since minimisers lie no further
-#: apart, what they reach covers longer passages as a whole.
-REACH = PASSAGE - RUN
+PASSAGE = 50
+#: Words of the shorter runs, and how many of them a passage holds.
+RUN = 12
+SPREAD = PASSAGE - RUN + 1
 WHITE = r"[ \t-\r]+"
 WORD = re.compile(r"[^ \t-\r]+")
 
@@ -55,121 +48,49 @@ def run_hashes(words: np.ndarray) -> np.ndarray:
     return out
 
 
-def minimisers(runs: np.ndarray) -> np.ndarray:
-    """Places of the smallest hash among any SPREAD neighbours.
-
-    Where a text repeats the same few words on and on, every place would be
-    one; there, those half a SPREAD apart are enough.  A text with fewer runs
-    has none: it is too short to share a passage.
-    """
-    if len(runs) < SPREAD:
-        return np.zeros(0, np.int64)
-    # The least over a window of any length, from windows of doubling length.
+def _least(runs: np.ndarray) -> np.ndarray:
+    """The smallest of each SPREAD neighbours."""
+    # From windows of doubling length.
     width, least = 1, runs
     while 2 * width <= SPREAD:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
-    least = np.minimum(least[: len(runs) - SPREAD + 1], least[SPREAD - width :])
-    # A run is chosen if it equals the least of a window that holds it.
-    reach = np.full(len(runs) + SPREAD - 1, np.uint64(0))
-    reach[SPREAD - 1 : SPREAD - 1 + len(least)] = least
-    width, most = 1, reach
-    while 2 * width <= SPREAD:
-        most = np.maximum(most[:-width], most[width:])
-        width *= 2
-    most = np.maximum(most[: len(runs)], most[SPREAD - width :][: len(runs)])
-    at = np.flatnonzero(runs == most)
-    again = np.concatenate([[False], (runs[at[1:]] == runs[at[:-1]]) & (np.diff(at) < SPREAD // 2)])
-    step = (at - np.maximum.accumulate(np.where(again, 0, at))) // (SPREAD // 2)
-    return at[~again | np.concatenate([[False], np.diff(step) != 0])]
+    size = len(runs) - SPREAD + 1
+    return np.minimum(least[:size], least[SPREAD - width :][:size])
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for every minimiser: the hash of its run, and the words to the
-    right and (nearest first) to the left of that, as 16-bit hashes."""
-    steps = np.arange(REACH)
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashes of all runs of PASSAGE words: a row for neighbours with the
+    same smallest shorter run, with the place of the first."""
     for whole in batches:
-        for part in (whole.slice(k, 400) for k in range(0, len(whole), 400)):
+        for part in (whole.slice(k, 200) for k in range(0, len(whole), 200)):
             words, starts = _word_hashes(part.column("text"))
-            runs = [run_hashes(words[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)]
-            places = [minimisers(r) for r in runs]
-            doc = np.repeat(np.arange(len(part)), [len(p) for p in places])
-            if not len(doc):
+            if len(words) < PASSAGE:
+                continue
+            runs = run_hashes(words)
+            least = _least(runs)
+            # Shorter runs that together cover all words of a passage.
+            hashes = np.zeros(len(least), np.uint64)
+            for k in (*range(0, SPREAD - 1, RUN), SPREAD - 1):
+                hashes = (hashes ^ runs[k : k + len(least)]) * np.uint64(0x9E3779B97F4A7C15)
+                hashes ^= hashes >> np.uint64(29)
+            text = np.repeat(np.arange(len(part)), np.diff(starts))
+            at = np.flatnonzero(text[: len(least)] == text[PASSAGE - 1 :])
+            if not len(at):
                 continue
-            at, run = np.concatenate(places), np.concatenate([r[p] for r, p in zip(runs, places, strict=True)])
-            here = starts[doc] + at
-            before, after = np.minimum(at, REACH), np.minimum(starts[doc + 1] - here - RUN, REACH)
-            short = (words >> np.uint64(48)).astype(np.uint16)
-            right = short[np.minimum(here[:, None] + RUN + steps, len(short) - 1)]
-            left = short[np.maximum(here[:, None] - 1 - steps, 0)]
-            right[steps >= after[:, None]] = 0
-            left[steps >= before[:, None]] = 0
-            columns = [part.column("doc_id").take(pa.array(doc)), pa.array(at), pa.array(run.view(np.int64)), *map(_packed, (right, left))]
-            columns += [pa.array(x, pa.int32()) for x in (before, after)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "at", "run", "rights", "lefts", "before", "after"])
-
-
-def _packed(rows: np.ndarray) -> pa.Array:
-    """Each row of 16-bit numbers as one binary value."""
-    size = rows.shape[1] * 2
-    offsets = np.arange(0, size * (len(rows) + 1), size, dtype=np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))])
-
-
-def _unpacked(column: pa.Array) -> np.ndarray:
-    _, offsets, data = column.buffers()
-    first = np.frombuffer(offsets, np.int32, 1, 4 * column.offset)[0]
-    return np.frombuffer(data, np.uint16, len(column) * REACH, first).reshape(-1, REACH)
-
-
-def _alike(rows: np.ndarray, most: np.ndarray) -> np.ndarray:
-    """How many words each row begins with like the next one, up to ``most``."""
-    apart = rows[1:] != rows[:-1]
-    first = np.where(apart.any(1), apart.argmax(1), REACH)
-    return np.minimum(first, np.minimum(most[1:], most[:-1]))
-
-
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For sorted suffixes, those that share a passage with a neighbour: its
-    first word and end, and the number of the chain of neighbours."""
-    chain, held, link = TaskContext.get().partitionId() << 40, None, 0
-    names = ["doc_id", "first", "end", "chain"]
-    for batch in batches:
-        if not len(batch):
-            continue
-        rows = batch if held is None else pa.concat_batches([held, batch])
-        at, run, before, after = (rows.column(c).to_numpy() for c in ("at", "run", "before", "after"))
-        right, left = _alike(_unpacked(rows.column("rights")), after), _alike(_unpacked(rows.column("lefts")), before)
-        linked = (run[1:] == run[:-1]) & (left + right + RUN >= PASSAGE)
-        # Of a row's two neighbours, the one that it shares more with counts.
-        reach = np.where(linked, 1000 * (left + right) + 1 + left, 0)
-        before_it, after_it = np.concatenate([[link], reach]), np.concatenate([reach, [0]])
-        chains = chain + np.concatenate([[0], np.cumsum(~linked)])
-        yield _shared(rows, at, np.maximum(before_it, after_it)[:-1], chains, names)
-        held, link, chain = rows.slice(len(rows) - 1), before_it[-1], int(chains[-1])
-    if held is not None:
-        yield _shared(held, held.column("at").to_numpy(), np.array([link]), np.array([chain]), names)
-
-
-def _shared(rows: pa.RecordBatch, at: np.ndarray, reach: np.ndarray, chains: np.ndarray, names: list[str]) -> pa.RecordBatch:
-    found = np.flatnonzero(reach)
-    total, left = (reach[found] - 1) // 1000, (reach[found] - 1) % 1000
-    first = at[found] - left
-    columns = [rows.column("doc_id").take(pa.array(found)), *map(pa.array, (first, first + RUN + total, chains[found]))]
-    return pa.RecordBatch.from_arrays(columns, names)
-
-
-def _merged(spans: str) -> Column:
-    """Sorted spans with those that touch made one."""
-    none = F.array().cast("array<struct<first:bigint,end:bigint>>")
-
-    def add(done, span):
-        last = F.element_at(done, -1)
-        longer = F.struct(last["first"].alias("first"), F.greatest(last["end"], span["end"]).alias("end"))
-        joined = F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))
-        return F.when(F.size(done) == 0, F.array(span)).when(span["first"] <= last["end"], joined).otherwise(F.concat(done, F.array(span)))
-
-    return F.aggregate(F.array_sort(spans), none, add)
+            text, least = text[at], least[at]
+            first = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (least[1:] != least[:-1])]))
+            ends = pa.array(np.append(first, len(at)), pa.int32())
+            lists = pa.ListArray.from_arrays(ends, pa.array(hashes[at].view(np.int64)))
+            columns = [part.column("doc_id").take(pa.array(text[first])), pa.array(at[first] - starts[text[first]]), pa.array(least[first].view(np.int64)), lists]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "first", "run", "passages"])
+
+
+def _merged(places: str) -> Column:
+    """Spans of the passages at these sorted places, with those that touch made one."""
+    begins = F.filter(places, lambda x, k: (k == 0) | (x - F.get(places, k - 1) > PASSAGE))
+    lasts = F.filter(places, lambda x, k: (k == F.size(places) - 1) | (F.get(places, k + 1) - x > PASSAGE))
+    return F.zip_with(begins, lasts, lambda a, b: F.struct(a.alias("first"), (b + PASSAGE).alias("end")))
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -178,22 +99,25 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     ``shared`` holds the places of all such passages, as the numbers of their
     first word and of the word after the last.  ``repeated`` holds those that
-    a document with a smaller id has too.  Words are what stands between white
-    space.  Texts without words share nothing, nor does a row without an id.
+    a document with a smaller id has too, as far as it has them.  Words are
+    what stands between white space.  Texts without words share nothing, nor
+    does a row without an id.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).filter("doc_id is not null")
-    suffixes = texts.mapInArrow(
-        _suffixes, "doc_id bigint, at bigint, run bigint, rights binary, lefts binary, before int, after int"
-    )
-    # Any order of words will do for a suffix array; the first RUN go by their hash.
-    ordered = suffixes.repartition("run").sortWithinPartitions("run", "rights", "lefts", "doc_id", "at")
-    found = stored(ordered.mapInArrow(_neighbours, "doc_id bigint, first bigint, end bigint, chain bigint"), "shared-passages")
-    owners = found.groupBy("chain").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("other")).filter("owner != other")
-    span = F.struct("first", "end")
-    spans = found.join(owners, "chain").groupBy("doc_id").agg(
-        F.collect_set(span).alias("s"), F.collect_set(F.when(F.col("doc_id") != F.col("owner"), span)).alias("r")
+    passages = texts.mapInArrow(_passages, "doc_id bigint, first bigint, run bigint, passages array<bigint>")
+
+    def met(rows: DataFrame, *keys: str) -> DataFrame:
+        """Rows whose keys several documents have, with the smallest id of these."""
+        same = Window.partitionBy(*keys)
+        both = rows.withColumn("owner", F.min("doc_id").over(same)).withColumn("other", F.max("doc_id").over(same))
+        return both.filter("owner != other")
+
+    single = met(passages, "run").select("doc_id", "run", "first", F.posexplode("passages").alias("k", "passage"))
+    found = met(single.select("doc_id", "run", (F.col("first") + F.col("k")).alias("at"), "passage"), "run", "passage")
+    places = found.groupBy("doc_id").agg(
+        F.sort_array(F.collect_set("at")).alias("s"), F.sort_array(F.collect_set(F.when(F.col("doc_id") != F.col("owner"), F.col("at")))).alias("r")
     )
-    return spans.select("doc_id", _merged("s").alias("shared"), _merged("r").alias("repeated"))
+    return places.select("doc_id", _merged("s").alias("shared"), _merged("r").alias("repeated"))
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
