@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 
@@ -107,6 +108,21 @@ def test_benchmark_passages_with_replaced_words_are_found(spark, docs):
     assert decontaminate.without_benchmark_passages(docs, items).count() == docs.count() - 1
 
 
+def test_benchmark_passages_are_found_wherever_words_differ(spark):
+    items, rows = [], []
+    for size in range(1, 14):
+        words = [f"w{size}x{k}" for k in range(size)]
+        items.append((size, " ".join(words)))
+        most = size - -(-size * 4 // 5)
+        for count in (most, most + 1):
+            for places in itertools.combinations(range(size), count):
+                text = " ".join("other" if k in places else w for k, w in enumerate(words))
+                rows.append((len(rows), f"before {text} after", size if count == most else None))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, item bigint")
+    found = decontaminate.benchmark_overlaps(docs, spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, item) for i, _, item in rows if item}
+
+
 def test_junk_is_an_outlier_and_prose_is_not(spark):
     rng = random.Random(1)
     rows = [(i, prose(rng, rng.randint(60, 300)), "en", "a", "") for i in range(200)]
