@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -149,6 +150,13 @@ def test_licence_phrases_and_templates(spark):
     assert found[2][4:] == ("", "gpl-3") and found[3] == (0, 0, None, None, "", "") and found[4][5] == ""
 
 
+def test_licence_notices_are_found_across_line_breaks(spark):
+    noted = [(label, textwrap.fill(notice, width, initial_indent=" * ", subsequent_indent=" * ")) for label, notice in license_scan.TEMPLATES for width in (30, 50, 76)]
+    docs = spark.createDataFrame([(i, f"Some words\nbefore it\n{t}\nand after") for i, (_, t) in enumerate(noted)], "doc_id bigint, text string")
+    found = {r.doc_id: r for r in license_scan.scan_licenses(docs).collect()}
+    assert all(label in found[i].labels.split(",") and found[i].score == 1 for i, (label, _) in enumerate(noted))
+
+
 def test_aliases_share_a_block_unless_one_is_allowed(spark):
     rules = [url_filter.Rule("block", "bad.org"), url_filter.Rule("allow", "good.org")]
     urls = ["http://bad.org/a", "http://x.net/1", "http://y.net/#top", "http://z.net/q", "nothing", None, "http://WWW.bad.org/"]

@@ -1,11 +1,12 @@
 """Licence notices in texts: fixed phrases, and similar wording of templates.
 
-A line of text matches a template if it holds at least ``threshold`` of the
-template's distinct words.  The join that finds all such pairs without
-comparing each line with each template orders words by how many texts have
-them, rarest first.  A line that matches must hold one of a template's first
-few words in this order; it must be long enough; and from that word on, both
-must have enough words left.
+A block of text matches a template if it holds at least ``threshold`` of the
+template's distinct words.  Blocks are lines and, as notices are often wrapped,
+all runs of as many words as the template has, across line breaks.  The join that finds all such pairs without
+comparing each block with each template orders words by how many texts have
+them, rarest first.  A block that matches must hold one of a template's first
+few words in this order.  A line must also be long enough and, from that word
+on, both must have enough words left.
 """
 
 from __future__ import annotations
@@ -54,27 +55,28 @@ def phrase_starts(w: Column, phrase: str) -> Column:
 
 
 def template_matches(docs: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
-    """(doc_id, label, score) for each document and label of which a line
+    """(doc_id, label, score) for each document and label of which a block
     reaches the threshold, with the highest share of a template's words.
 
     ``docs`` has doc_id, text and w, the text's words; ``templates`` has label
     and text.  Templates are a handful of notices and live on the driver.
     """
-    noted = [(r.label, set(r.w)) for r in templates.select("label", _text_words(F.col("text")).alias("w")).collect()]
-    vocabulary = sorted(set().union(*[w for _, w in noted]))
+    noted = [(r.label, set(r.w), len(r.w)) for r in templates.select("label", _text_words(F.col("text")).alias("w")).collect()]
+    vocabulary = sorted(set().union(*[w for _, w, _ in noted]))
     if not vocabulary:
         return docs.select("doc_id", F.lit("").alias("label"), F.lit(0.0).alias("score")).limit(0)
     held = docs.select(F.explode(F.array_intersect("w", F.lit(vocabulary))).alias("word"))
     spread = dict.fromkeys(vocabulary, 0) | {r.word: r["count"] for r in held.groupBy("word").count().collect()}
     order = {w: k for k, w in enumerate(sorted(vocabulary, key=lambda w: (spread[w], w)))}
     prefixes = []
-    for k, (label, held) in enumerate(noted):
+    for k, (label, held, length) in enumerate(noted):
         ranked = sorted(held, key=order.get)
         needed = math.ceil(threshold * len(ranked) - 1e-9)
-        prefixes += [(k, label, ranked, needed, i, w) for i, w in enumerate(ranked[: len(ranked) - needed + 1])]
-    index = docs.sparkSession.createDataFrame(prefixes, "template int, label string, ranked array<string>, needed int, place int, word string")
+        prefixes += [(k, label, ranked, needed, length, i, w) for i, w in enumerate(ranked[: len(ranked) - needed + 1])]
+    index = docs.sparkSession.createDataFrame(prefixes, "template int, label string, ranked array<string>, needed int, length int, place int, word string")
     first = sorted({p[-1] for p in prefixes})
-    lines = docs.filter(F.arrays_overlap("w", F.lit(first))).select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
+    likely = docs.filter(F.arrays_overlap("w", F.lit(first)))
+    lines = likely.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
     # Words outside of all templates never match, so a line is its known words.
     known = F.array_intersect(F.lit(list(order)), _text_words(F.col("line")))
     held = lines.select("doc_id", known.alias("known")).select("doc_id", "known", F.posexplode("known").alias("at", "word"))
@@ -82,14 +84,30 @@ def template_matches(docs: DataFrame, templates: DataFrame, threshold: float) ->
     # Words of the template that the line may have before this one.
     near = held.join(F.broadcast(index), "word").filter((F.size("known") >= F.col("needed")) & (left + F.least("place", "at") >= F.col("needed")))
     shared = F.size(F.array_intersect("known", "ranked"))
+    in_lines = near.select("doc_id", "label", "ranked", "needed", shared.alias("shared"))
+    in_runs = _shared_in_runs(likely, index, first, max(length for *_, length in noted))
     return (
-        near.select("doc_id", "label", (shared / F.size("ranked")).alias("score"), (shared >= F.col("needed")).alias("enough"))
-        .filter("enough")
+        in_lines.union(in_runs)
+        .filter("shared >= needed")
         .groupBy("doc_id", "label")
-        .agg(F.max("score").alias("score"))
+        .agg(F.max(F.col("shared") / F.size("ranked")).alias("score"))
     )
 
 
+def _shared_in_runs(docs: DataFrame, index: DataFrame, first: list[str], longest: int) -> DataFrame:
+    """(doc_id, label, ranked, needed, shared) for each place of a template's
+    first words: the most of its words in a run of its length there."""
+    w = F.col("w")
+    places = F.filter(indexes(F.size(w)), lambda i: w[i].isin(first))
+    start = lambda i: F.greatest(i - (longest - 1), F.lit(0))
+    around = lambda i: F.struct(w[i].alias("word"), (i - start(i)).alias("at"), F.slice(w, start(i) + 1, F.lit(2 * longest - 1)).alias("around"))
+    held = docs.select("doc_id", F.explode(F.transform(places, around)).alias("hit")).select("doc_id", "hit.*")
+    near = held.join(F.broadcast(index), "word").filter(F.size(F.array_intersect("around", "ranked")) >= F.col("needed"))
+    begins = F.sequence(F.greatest(F.col("at") - F.col("length") + 1, F.lit(0)), F.col("at"))
+    shared = F.transform(begins, lambda i: F.size(F.array_intersect(F.slice("around", i + 1, F.col("length")), F.col("ranked"))))
+    return near.select("doc_id", "label", "ranked", "needed", F.array_max(shared).alias("shared"))
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: DataFrame | None = None,
@@ -103,9 +121,9 @@ def scan_licenses(
 
     ``n_base`` counts the places of ``phrases``; ``first_word`` and
     ``last_word`` are their smallest and largest start.  ``labels`` adds those
-    whose template a line matches.  ``score`` is 1 with a phrase, else the
-    highest share of a template's words in a matching line, else 0.  A null
-    text is empty.  Rows that share an id share what their lines match.
+    whose template a block matches.  ``score`` is 1 with a phrase, else the
+    highest share of a template's words in a matching block, else 0.  A null
+    text is empty.  Rows that share an id share what their blocks match.
     """
     spark = docs.sparkSession
     templates = templates if templates is not None else spark.createDataFrame(TEMPLATES, "label string, text string")
