@@ -77,6 +77,14 @@ def test_first_of_each_group_stays(docs):
     assert len({33, 34, 35} & set(ids)) == 1  # texts without words are copies
 
 
+def test_one_row_of_a_group_stays_where_rows_share_an_id(spark):
+    rng = random.Random(4)
+    a, b, c, d = (prose(rng, 100) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (3, b), (3, b), (4, c), (4, a), (5, d), (None, d), (None, d)]
+    kept = simhash.first_of_each_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, a), (3, b), (4, c), (5, d), (0, d), (0, d)])
+
+
 def test_shared_passages_are_cut_once(docs):
     found = {r.doc_id: r for r in suffix_dedup.shared_passages(docs).collect()}
     assert [tuple(s) for s in found[32].repeated] == [(40, 110)] and not found[2].repeated

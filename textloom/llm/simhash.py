@@ -146,8 +146,18 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def first_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, radius: int = 3) -> DataFrame:
-    """``docs`` with one document of each group of near copies: that with the
-    smallest id.  Rows without an id are kept."""
-    groups = simhash_groups(docs, id_col, text_col, shingle, radius)
-    copies = groups.filter("doc_id != component_id").select(F.col("doc_id").alias(id_col))
-    return docs.join(copies.distinct(), id_col, "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of near copies: one with the
+    smallest id.  Of rows that share an id, too, one for each group stays, so
+    a table that was loaded twice is left once.  Rows without an id are kept."""
+    groups = stored(simhash_groups(docs, id_col, text_col, shingle, radius), "near-copies").filter("doc_id is not null")
+    ids = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("component_id").alias("a"), F.min("component_id").alias("b"))
+    several = ids.filter("rows > 1").select(F.col("doc_id").alias(id_col))
+    others = ids.filter("rows > 1 or a != doc_id or b != doc_id").select(F.col("doc_id").alias(id_col))
+    single = docs.join(others, id_col, "left_anti").select(*docs.columns)
+    # An id doesn't tell its rows apart: their fingerprints say which group each is in.
+    rows = docs.join(several, id_col, "left_semi").withColumn("row_key", F.xxhash64(id_col, text_col))
+    rows = rows.dropDuplicates(["row_key"])
+    prints = fingerprints(rows, "row_key", text_col, shingle).toDF("row_key", "row_print")
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias(id_col), F.col("fingerprint").alias("row_print")).distinct()
+    again = rows.join(prints, "row_key").join(first, [id_col, "row_print"]).dropDuplicates([id_col])
+    return single.unionByName(again.select(*docs.columns))
