@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textloom.llm import bpe, decontaminate, html_extract, license_scan, simhash, suffix_dedup, text_outliers, toxicity, url_filter
+from textloom.llm import bpe, decontaminate, html_extract, license_scan, nearest, simhash, suffix_dedup, text_outliers, toxicity, url_filter
 from textloom.llm.common import read
 from textloom.llm.url_filter import ALLOW, BLOCK, Rule
 
@@ -78,3 +78,8 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return html_extract.extract_main_text(read(spark, tables_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return nearest.nearest_vectors(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
