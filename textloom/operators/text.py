@@ -226,3 +226,30 @@ def word_labels(vertices: DataFrame, id_col: str = "id") -> DataFrame:
     """Add ``word``, recovered from each reversible word id (the inverse of
     the ids in :func:`bigram_edge_ids`)."""
     return vertices.withColumn("word", word_from_id(F.col(id_col)))
+
+
+def next_characters(docs: DataFrame, text_col: str = "text", split: str = "split") -> DataFrame:
+    """What follows each character, learned from texts whose ``split`` is
+    ``train`` and tried on the others.
+
+    Columns ``src, prediction, probability, tested, correct``: the character
+    that follows ``src`` most often in training pairs (ties to the smallest),
+    the share of them it has, the test pairs that start with ``src``, and those
+    that end as predicted.  The first three but ``src`` are null where no
+    training pair starts with ``src``.  Both sets are counted in one pass.
+    """
+    pairs = with_chars(docs, text_col, (split,)).select(split, F.explode(shifted(_chars(), 2)).alias("p"))
+    train = F.col(split) == "train"
+    counts = pairs.groupBy(F.col("p.c0").alias("src"), F.col("p.c1").alias("dst")).agg(
+        F.count_if(train).alias("trained"), F.count_if(~train).alias("tested")
+    )
+    best = F.min(F.struct((-F.col("trained")).alias("order"), "dst", "tested"))
+    by_src = counts.groupBy("src").agg(best.alias("best"), F.sum("trained").alias("trained"), F.sum("tested").alias("tested"))
+    learned = F.col("trained") > 0
+    return by_src.select(
+        "src",
+        F.when(learned, F.col("best.dst")).alias("prediction"),
+        F.when(learned, -F.col("best.order") / F.col("trained")).alias("probability"),
+        "tested",
+        F.when(learned, F.col("best.tested")).otherwise(0).alias("correct"),
+    )
