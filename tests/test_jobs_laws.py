@@ -72,6 +72,54 @@ def test_kmeans_from_initial_centers_matches_numpy(spark, tables):
     assert [r["size"] for r in res] == np.bincount(lab, minlength=7).tolist()
 
 
+def _silhouette(x, centres):
+    """Cost and silhouette from the squared distances of all pairs of rows."""
+    to_centres = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(-1)
+    label = to_centres.argmin(1)
+    apart = ((x[:, None, :] - x[None, :, :]) ** 2).sum(-1)
+    used = np.unique(label)
+    if len(used) == 1:
+        return to_centres.min(1).sum(), None
+    scores = []
+    for i, own in enumerate(label):
+        size = (label == own).sum()
+        a = apart[i, label == own].sum() / (size - 1) if size > 1 else 0
+        b = min(apart[i, label == c].mean() for c in used if c != own)
+        scores.append(0 if size == 1 or a == b else (b - a) / max(a, b))
+    return to_centres.min(1).sum(), float(np.mean(scores))
+
+
+def _check_cluster_counts(models, x):
+    different = len(np.unique(x, axis=0))
+    for r in models:
+        centres = np.array(r["centers"])
+        assert len(centres) == min(r["k"], different)
+        cost, silhouette = _silhouette(x, centres)
+        assert r["cost"] == pytest.approx(cost, abs=1e-6)
+        assert r["silhouette"] == (None if silhouette is None else pytest.approx(silhouette, abs=1e-9))
+        label = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(-1).argmin(1)
+        for c in np.unique(label):
+            assert np.abs(x[label == c].mean(0) - centres[c]).max() < 0.01
+
+
+def test_cluster_counts_are_compared_by_exact_silhouettes(spark, tables):
+    models = coordinates.cluster_count_selection(spark, tables).collect()
+    assert [r["k"] for r in models] == list(range(2, 13))
+    _check_cluster_counts(models, _valid_vectors(tables)[2])
+    best = max(models, key=lambda r: (r["silhouette"], -r["k"]))
+    assert [r["k"] for r in models if r["chosen"]] == [best["k"]]
+
+
+@pytest.mark.parametrize("digits", [["00000000"] * 3, ["00000000", "99999999", "99999999"], ["12345678"], []])
+def test_cluster_counts_of_few_vectors(spark, scratch, digits):
+    rows = [(f"{i:024x}", d) for i, d in enumerate(digits)]
+    spark.createDataFrame(rows, "_id string, coordinate string").write.parquet(f"{scratch}/coordinates.parquet")
+    models = coordinates.cluster_count_selection(spark, scratch, counts=(2, 3)).collect()
+    assert len(models) == (2 if digits else 0)
+    _check_cluster_counts(models, np.array([[float(c) for c in d] for d in digits]))
+    assert sum(r["chosen"] for r in models) == (len(set(digits)) > 1)
+
+
 def test_coordinate_clustering_laws(spark, tables):
     res = coordinates.coordinate_clustering(spark, tables, seed=5).collect()
     ids, _, _ = _valid_vectors(tables)
@@ -194,13 +242,27 @@ def test_text_export_refuses_an_existing_target_and_leaves_nothing_behind(spark,
     assert comments.edge_text_export(spark, odd, target).count() > 0
 
 
-def test_daily_merge_makes_a_version_for_each_day(spark, odd, scratch):
+def test_every_merged_day_has_its_own_delta(spark, odd, scratch):
     from textloom.plans import daily_upsert as U
 
-    comments = spark.read.parquet(f"{odd}/comments.parquet")
-    days = U.pending_days(comments)[:3]
-    first = comments.filter(F.to_date("loaded_at").isin(days))
-    first.write.parquet(f"{scratch}/days/comments.parquet")
-    U.edge_counts_daily_upsert(spark, f"{scratch}/days", f"{scratch}/store")
-    merged = U.merged_days(spark, f"{scratch}/store")
-    assert sorted((r.day, r.version) for r in merged.collect()) == [(d, n) for n, d in enumerate(days, 1)]
+    comments = read_table(spark, odd, "comments")
+    days = U.pending_days(comments)[:5]
+    picked = [days[0], days[1], days[3], days[4]]  # not in a row
+    comments.filter(F.to_date("loaded_at").isin(picked)).write.parquet(f"{scratch}/some/comments.parquet")
+    store = f"{scratch}/store"
+    whole = U.edge_counts_daily_upsert(spark, f"{scratch}/some", store)
+    assert sorted(r.day for r in U.merged_days(spark, store).collect()) == picked
+    for day in picked:
+        own = U.daily_pair_counts(comments.filter(F.to_date("loaded_at") == F.lit(day))).select("src", "dst", "weight")
+        delta = U.day_deltas(spark, store, [1]).filter(F.col("day") == F.lit(day)).select("src", "dst", "weight")
+        assert rows(delta.collect()) == rows(own.collect())
+    before = rows(whole.collect())
+    U.fold(spark, store)
+    assert rows(U.current_edges(spark, store).collect()) == before
+    assert not U.merge_batch(spark, store, comments, picked)
+    # A day more adds to the snapshot, and a second run of all changes nothing.
+    assert U.merge_batch(spark, store, comments, days)
+    for _ in range(2):
+        U.edge_counts_daily_upsert(spark, f"{scratch}/some", store, days_per_batch=1)
+        after = rows(U.current_edges(spark, store).collect())
+        assert sum(r[2] for r in after) == U.daily_pair_counts(comments.filter(F.to_date("loaded_at").isin(days))).agg(F.sum("weight")).first()[0]

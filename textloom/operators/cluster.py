@@ -10,6 +10,7 @@ k-means.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -162,6 +163,136 @@ def kmeans_fit(
     return centres + centres[-1:] * (k - len(centres))
 
 
+def _measured(vectors: DataFrame, models: DataFrame, features: str) -> DataFrame:
+    """``model..., copies, features, d2, cluster``: every vector with its
+    nearest centre (ties to the lower number) in each model."""
+
+    def square(centre: Column) -> Column:
+        return F.aggregate(F.zip_with(features, centre, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda total, d: total + d)
+
+    near = F.array_min(F.transform("centers", lambda c, j: F.struct(square(c).alias("d2"), j.alias("cluster"))))
+    return vectors.join(F.broadcast(models)).select("model", "copies", features, near.alias("_near")).select("model", "copies", features, "_near.*")
+
+
+def _literal_models(spark, models: dict[int, list[list[float]]]) -> DataFrame:
+    """``model, centers`` from the centres of a few models."""
+    structs = [F.struct(F.lit(k).alias("model"), F.array(*[F.array(*map(F.lit, c)) for c in centres]).alias("centers")) for k, centres in models.items()]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def _cluster_figures(measured: DataFrame, features: str, dims: int) -> DataFrame:
+    """``model, clusters``: size, mean vector and mean squared length of every
+    cluster with members, from one aggregate over all models."""
+    copies = F.col("copies")
+    sums = measured.groupBy("model", "cluster").agg(
+        F.sum("copies").cast("double").alias("size"),
+        F.array(*[F.sum(copies * F.col(features)[j]) for j in range(dims)]).alias("s"),
+        F.sum(copies * F.aggregate(features, F.lit(0.0), lambda total, x: total + x * x)).alias("q"),
+    )
+    mean = F.transform("s", lambda x: x / F.col("size"))
+    return sums.groupBy("model").agg(F.collect_list(F.struct("cluster", "size", mean.alias("mean"), (F.col("q") / F.col("size")).alias("q"))).alias("clusters"))
+
+
+def spread_seeds(vectors: DataFrame, k: int, seed: int, features: str) -> list[list[float]]:
+    """Up to ``k`` different vectors, each drawn with a chance that grows with
+    its squared distance to those before it (k-means++).
+
+    Any first few of them are such a draw themselves, so one list starts models
+    of every size.  A draw is a race: the least exponential number, made from a
+    hash of the vector, wins, which takes one minimum over all tasks.
+    """
+    seeds: list[list[float]] = []
+    for draw in range(k):
+        chance = F.col("copies") * (nearest_centre(f"`{features}`", seeds)["d2"] if seeds else F.lit(1.0))
+        unit = (F.shiftrightunsigned(F.xxhash64(features, F.lit(seed), F.lit(draw)), 11) + 0.5) / 2.0**53
+        race = vectors.select(features, chance.alias("chance")).filter("chance > 0").select((-F.log(unit) / F.col("chance")).alias("time"), features)
+        first = race.agg(F.min(F.struct("time", features)).alias("first")).first()["first"]
+        if first is None:
+            break
+        seeds.append(list(first[features]))
+    return seeds
+
+
+def settle(vectors: DataFrame, models: dict[int, list[list[float]]], dims: int, max_iter: int, tol: float, features: str) -> dict[int, list[list[float]]]:
+    """Move the centres of several models to their members' means, all in one
+    job a round, until none of a model moves more than ``tol``."""
+    models = {k: [list(c) for c in centres] for k, centres in models.items()}
+    moving = dict(models)
+    for _ in range(max_iter):
+        figures = _cluster_figures(_measured(vectors, _literal_models(vectors.sparkSession, moving), features), features, dims)
+        for row in figures.collect():
+            centres, moved = moving[row["model"]], 0.0
+            for c in row["clusters"]:
+                moved = max(moved, math.dist(centres[c["cluster"]], c["mean"]))
+                centres[c["cluster"]][:] = c["mean"]
+            if moved <= tol:
+                del moving[row["model"]]
+        if not moving:
+            break
+    return models
+
+
+def compare_cluster_counts(
+    df: DataFrame,
+    counts: Sequence[int],
+    dims: int,
+    max_iter: int = 200,
+    seed: int = 42,
+    tol: float = 1e-4,
+    features: str = "features",
+) -> DataFrame:
+    """``k, centers, cost, silhouette`` of k-means with each number of clusters.
+
+    The silhouette is exact, with squared distances.  The mean squared distance
+    from a vector ``x`` to a cluster with mean ``m`` and mean squared length
+    ``q`` is ``x.x - 2 x.m + q``, so a few figures for each cluster stand for
+    all pairs of rows.  Equal vectors are counted once and weighted, and one
+    pass serves all models.  A row alone in its cluster has silhouette 0; with
+    one cluster only there is none.
+    """
+    spark = df.sparkSession
+    vectors = df.groupBy(features).agg(F.count(F.lit(1)).alias("copies")).persist()
+    try:
+        seeds = spread_seeds(vectors, max(counts), seed, features)
+        if not seeds:
+            return spark.range(0).selectExpr("int(id) AS k", "array(array(double(id))) AS centers", "double(id) AS cost", "double(id) AS silhouette")
+        models = settle(vectors, {k: seeds[:k] for k in counts}, dims, max_iter, tol, features)
+        measured = _measured(vectors, _literal_models(spark, models), features)
+        figures = _cluster_figures(measured, features, dims)
+
+        def dot(a: Column | str, b: Column | str) -> Column:
+            return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, d: total + d)
+
+        own = F.filter("clusters", lambda c: c["cluster"] == F.col("cluster"))[0]
+        rest = F.filter("clusters", lambda c: c["cluster"] != F.col("cluster"))
+
+        def apart(c: Column) -> Column:
+            return F.greatest(dot(features, features) - 2 * dot(features, c["mean"]) + c["q"], F.lit(0.0))
+
+        a = apart(own) * own["size"] / (own["size"] - 1)
+        b = F.array_min(F.transform(rest, apart))
+        rated = measured.join(F.broadcast(figures), "model").withColumn("alone", own["size"] == 1)
+        rated = rated.withColumns({"a": F.when(~F.col("alone"), a), "b": b})
+        score = F.when(F.col("b").isNull(), None).when(F.col("alone") | (F.col("a") == F.col("b")), 0.0)
+        score = score.otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b"))
+        totals = rated.groupBy("model").agg(
+            F.sum(F.col("copies") * F.col("d2")).alias("cost"), (F.sum(F.col("copies") * score) / F.sum("copies")).alias("silhouette")
+        )
+        found = {r["model"]: r for r in totals.collect()}
+    finally:
+        vectors.unpersist()
+    rows = [
+        F.struct(
+            F.lit(k).alias("k"),
+            F.array(*[F.array(*map(F.lit, c)) for c in models[k]]).alias("centers"),
+            F.lit(found[k]["cost"]).alias("cost"),
+            F.lit(found[k]["silhouette"]).cast("double").alias("silhouette"),
+        )
+        for k in counts
+    ]
+    return spark.range(1).select(F.inline(F.array(*rows)))
+
+
 def centre_table(spark, centres: Sequence[Sequence[float]]) -> DataFrame:
     """A small ``cluster, center`` table from driver-side centres, built
     from literals (no Python worker is involved)."""

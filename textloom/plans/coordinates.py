@@ -7,6 +7,8 @@ identical, so each ``_id`` counts once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,21 @@ def kmeans_fit(
     return K.cluster_report(K.assign(rows, centres), centres)
 
 
+def cluster_count_selection(
+    spark: SparkSession, tables_dir: str, counts: Sequence[int] = range(2, 13), max_iter: int = 200, seed: int = 42, out_dir: str | None = None
+) -> DataFrame:
+    """``k, centers, cost, silhouette, chosen``: k-means over all valid vectors
+    for each number of clusters, compared by how well the clusters separate.
+
+    The number with the highest silhouette is chosen, of equal ones the
+    smallest, and none where no silhouette exists.
+    """
+    rows, _ = _features(spark, tables_dir, "cluster_count_selection", out_dir)
+    models = K.compare_cluster_counts(rows, counts, DIMS, max_iter, seed)
+    best = models.filter("silhouette is not null").orderBy(F.col("silhouette").desc(), "k").first()
+    return models.withColumn("chosen", F.col("k") == best["k"] if best else F.lit(False))
+
+
 def kmeans_from_initial_centers(
     spark: SparkSession, tables_dir: str, k: int = 7, max_iter: int = 20, out_dir: str | None = None
 ) -> DataFrame:
