@@ -11,8 +11,10 @@ k-means.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -163,34 +165,48 @@ def kmeans_fit(
     return centres + centres[-1:] * (k - len(centres))
 
 
-def _measured(vectors: DataFrame, models: DataFrame, features: str) -> DataFrame:
-    """``model..., copies, features, d2, cluster``: every vector with its
-    nearest centre (ties to the lower number) in each model."""
+def _measured(vectors: DataFrame, models: dict[int, list[list[float]]], features: str, dims: int) -> DataFrame:
+    """``model, copies, features, d2, cluster``: every vector with its nearest
+    centre (ties to the lower number) in each model.
 
-    def square(centre: Column) -> Column:
-        return F.aggregate(F.zip_with(features, centre, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda total, d: total + d)
+    The models are one constant, written as one SQL string: only its value
+    differs from round to round, so the generated code is compiled once.
+    """
 
-    near = F.array_min(F.transform("centers", lambda c, j: F.struct(square(c).alias("d2"), j.alias("cluster"))))
-    return vectors.join(F.broadcast(models)).select("model", "copies", features, near.alias("_near")).select("model", "copies", features, "_near.*")
+    rows = [f"named_struct('model', {k}, 'centers', array({', '.join(f'array({", ".join(map(_double, c))})' for c in centres)}))" for k, centres in models.items()]
+    square = " + ".join(f"(`{features}`[{j}] - c[{j}]) * (`{features}`[{j}] - c[{j}])" for j in range(dims))
+    near = F.expr(f"array_min(transform(centers, (c, j) -> named_struct('d2', {square}, 'cluster', j)))")
+    tried = vectors.select("copies", features, F.expr(f"inline(array({', '.join(rows)}))"))
+    return tried.select("model", "copies", features, near.alias("_near")).select("model", "copies", features, "_near.*")
 
 
-def _literal_models(spark, models: dict[int, list[list[float]]]) -> DataFrame:
-    """``model, centers`` from the centres of a few models."""
-    structs = [F.struct(F.lit(k).alias("model"), F.array(*[F.array(*map(F.lit, c)) for c in centres]).alias("centers")) for k, centres in models.items()]
-    return spark.range(1).select(F.inline(F.array(*structs)))
+def _cluster_figures(vectors: DataFrame, models: dict[int, list[list[float]]], features: str, dims: int) -> DataFrame:
+    """``model, cluster, size, mean, q``: size, mean vector and mean squared
+    length of every cluster with members, in all models.
 
+    A task measures its vectors against all centres as matrices, which is many
+    times faster here than an expression, and sends one row for each cluster.
+    """
 
-def _cluster_figures(measured: DataFrame, features: str, dims: int) -> DataFrame:
-    """``model, clusters``: size, mean vector and mean squared length of every
-    cluster with members, from one aggregate over all models."""
-    copies = F.col("copies")
-    sums = measured.groupBy("model", "cluster").agg(
-        F.sum("copies").cast("double").alias("size"),
-        F.array(*[F.sum(copies * F.col(features)[j]) for j in range(dims)]).alias("s"),
-        F.sum(copies * F.aggregate(features, F.lit(0.0), lambda total, x: total + x * x)).alias("q"),
-    )
-    mean = F.transform("s", lambda x: x / F.col("size"))
-    return sums.groupBy("model").agg(F.collect_list(F.struct("cluster", "size", mean.alias("mean"), (F.col("q") / F.col("size")).alias("q"))).alias("clusters"))
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch.column(features).flatten().to_numpy().reshape(-1, dims)
+            w = batch.column("copies").to_numpy().astype(float)
+            parts = np.column_stack([np.ones(len(x)), x, (x * x).sum(axis=1)]) * w[:, None]
+            for model, centres in models.items():
+                near = ((x[:, None, :] - np.array(centres)) ** 2).sum(axis=2).argmin(axis=1)
+                found, place = np.unique(near, return_inverse=True)
+                total = np.zeros((len(found), dims + 2))
+                np.add.at(total, place, parts)
+                yield pa.RecordBatch.from_pydict(
+                    {"model": pa.array([model] * len(found), pa.int32()), "cluster": pa.array(found, pa.int32()), "s": pa.array(total.tolist(), pa.list_(pa.float64()))}
+                )
+
+    found = vectors.select(features, "copies").mapInArrow(sums, "model int, cluster int, s array<double>")
+    whole = found.groupBy("model", "cluster").agg(F.array(*[F.sum(F.col("s")[j]) for j in range(dims + 2)]).alias("s"))
+    size = F.col("s")[0]
+    mean = F.transform(F.slice("s", 2, dims), lambda x: x / size)
+    return whole.select("model", "cluster", size.alias("size"), mean.alias("mean"), (F.col("s")[dims + 1] / size).alias("q"))
 
 
 def spread_seeds(vectors: DataFrame, k: int, seed: int, features: str) -> list[list[float]]:
@@ -219,14 +235,12 @@ def settle(vectors: DataFrame, models: dict[int, list[list[float]]], dims: int,
     models = {k: [list(c) for c in centres] for k, centres in models.items()}
     moving = dict(models)
     for _ in range(max_iter):
-        figures = _cluster_figures(_measured(vectors, _literal_models(vectors.sparkSession, moving), features), features, dims)
-        for row in figures.collect():
-            centres, moved = moving[row["model"]], 0.0
-            for c in row["clusters"]:
-                moved = max(moved, math.dist(centres[c["cluster"]], c["mean"]))
-                centres[c["cluster"]][:] = c["mean"]
-            if moved <= tol:
-                del moving[row["model"]]
+        moved = dict.fromkeys(moving, 0.0)
+        for c in _cluster_figures(vectors, moving, features, dims).collect():
+            centre = moving[c["model"]][c["cluster"]]
+            moved[c["model"]] = max(moved[c["model"]], math.dist(centre, c["mean"]))
+            centre[:] = c["mean"]
+        moving = {k: centres for k, centres in moving.items() if moved[k] > tol}
         if not moving:
             break
     return models
@@ -238,7 +252,7 @@ def compare_cluster_counts(
     dims: int,
     max_iter: int = 200,
     seed: int = 42,
-    tol: float = 1e-4,
+    tol: float = 1e-3,
     features: str = "features",
 ) -> DataFrame:
     """``k, centers, cost, silhouette`` of k-means with each number of clusters.
@@ -257,8 +271,8 @@ def compare_cluster_counts(
         if not seeds:
             return spark.range(0).selectExpr("int(id) AS k", "array(array(double(id))) AS centers", "double(id) AS cost", "double(id) AS silhouette")
         models = settle(vectors, {k: seeds[:k] for k in counts}, dims, max_iter, tol, features)
-        measured = _measured(vectors, _literal_models(spark, models), features)
-        figures = _cluster_figures(measured, features, dims)
+        measured = _measured(vectors, models, features, dims)
+        figures = _cluster_figures(vectors, models, features, dims).groupBy("model").agg(F.collect_list(F.struct("cluster", "size", "mean", "q")).alias("clusters"))
 
         def dot(a: Column | str, b: Column | str) -> Column:
             return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, d: total + d)
