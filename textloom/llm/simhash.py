@@ -52,19 +52,21 @@ def _fingerprint_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         starts = lists.offsets.to_numpy()
         values = lists.values.to_numpy()[starts[0] : starts[-1]] if len(batch) else np.zeros(0, np.int64)
         found = majority(starts - starts[0], values) if len(batch) else values
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
+        columns = [batch.column("doc_id"), batch.column("digest"), pa.array(found, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "fingerprint"])
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
-    """(doc_id, fingerprint) for every row; a text without words has 0."""
+    """(doc_id, digest, fingerprint) for every row; a text without words has
+    fingerprint 0.  ``digest`` tells the texts of rows with one id apart."""
     text = F.col(text_col)
     # The word list is a column of its own, so that it is made once per text.
-    listed = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), words(lower_ascii(text)).alias("w"))
+    listed = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.xxhash64(text).alias("digest"), words(lower_ascii(text)).alias("w"))
     n = F.size("w")
     runs = F.transform(indexes(n - (shingle - 1)), lambda i: F.xxhash64(F.concat_ws(" ", *[F.col("w")[i + k] for k in range(shingle)])))
     whole = F.when(n > 0, F.array(F.xxhash64(F.concat_ws(" ", "w")))).otherwise(F.array().cast("array<bigint>"))
-    hashed = listed.select("doc_id", F.when(n >= shingle, runs).otherwise(whole).alias("hashes"))
-    return hashed.mapInArrow(_fingerprint_batches, "doc_id bigint, fingerprint bigint")
+    hashed = listed.select("doc_id", "digest", F.when(n >= shingle, runs).otherwise(whole).alias("hashes"))
+    return hashed.mapInArrow(_fingerprint_batches, "doc_id bigint, digest bigint, fingerprint bigint")
 
 
 def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -125,14 +127,9 @@ def fingerprint_links(prints: DataFrame, radius: int = 3, tile_rows: int = 4096)
     return pairs.select("a", "b").mapInArrow(_compare(radius), "u bigint, v bigint")
 
 
-def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, radius: int = 3) -> DataFrame:
-    """(doc_id, fingerprint bigint, component_id) for every row of ``docs``.
-
-    ``component_id`` is the smallest id among the documents that chains of
-    links reach, itself included.  Texts without words share fingerprint 0
-    and are linked like any other.  Null ids are kept and never name a group
-    unless it has no other id.
-    """
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, radius: int) -> DataFrame:
+    """(doc_id, digest, fingerprint, component, component_id) for every row;
+    ``component`` is the fingerprint that stands for the group."""
     prints = stored(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     links = stored(fingerprint_links(first.select("fingerprint"), radius), "fingerprint-links")
@@ -141,23 +138,35 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_print = named.join(names, "component").select("fingerprint", "component_id")
-    return prints.join(by_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(named.join(names, "component").drop("first_id"), "fingerprint")
+
+
+def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, radius: int = 3) -> DataFrame:
+    """(doc_id, fingerprint bigint, component_id) for every row of ``docs``.
+
+    ``component_id`` is the smallest id among the documents that chains of
+    links reach, itself included.  Texts without words share fingerprint 0
+    and are linked like any other.  Null ids are kept and never name a group
+    unless it has no other id.
+    """
+    return _grouped(docs, id_col, text_col, shingle, radius).select("doc_id", "fingerprint", "component_id")
 
 
 def first_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` with one row of each group of near copies: one with the
-    smallest id.  Of rows that share an id, too, one for each group stays, so
-    a table that was loaded twice is left once.  Rows without an id are kept."""
-    groups = stored(simhash_groups(docs, id_col, text_col, shingle, radius), "near-copies").filter("doc_id is not null")
-    ids = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("component_id").alias("a"), F.min("component_id").alias("b"))
-    several = ids.filter("rows > 1").select(F.col("doc_id").alias(id_col))
-    others = ids.filter("rows > 1 or a != doc_id or b != doc_id").select(F.col("doc_id").alias(id_col))
-    single = docs.join(others, id_col, "left_anti").select(*docs.columns)
-    # An id doesn't tell its rows apart: their fingerprints say which group each is in.
-    rows = docs.join(several, id_col, "left_semi").withColumn("row_key", F.xxhash64(id_col, text_col))
-    rows = rows.dropDuplicates(["row_key"])
-    prints = fingerprints(rows, "row_key", text_col, shingle).toDF("row_key", "row_print")
-    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias(id_col), F.col("fingerprint").alias("row_print")).distinct()
-    again = rows.join(prints, "row_key").join(first, [id_col, "row_print"]).dropDuplicates([id_col])
-    return single.unionByName(again.select(*docs.columns))
+    smallest id.
+
+    Rows that share an id are documents of their own: different texts all
+    stay, and of equal rows, as in a table that was loaded twice, one does.
+    Rows without an id are kept.  Other columns are kept as they are.
+    """
+    rows = _grouped(docs, id_col, text_col, shingle, radius).filter("doc_id is not null")
+    texts = stored(rows.groupBy("component", "doc_id", "digest").agg(F.count("*").alias("n")), "near-copies")
+    first = texts.groupBy("component").agg(F.min(F.struct("doc_id", "digest", "n")).alias("first")).select("first.*")
+    again = first.filter("n > 1").select("doc_id", "digest")
+    others = texts.select("doc_id", "digest").join(first, ["doc_id", "digest"], "left_anti")
+    # All columns of a row travel as one, so that none can clash with the keys.
+    packed = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("bigint").alias("doc_id"), F.xxhash64(text_col).alias("digest"))
+    single = packed.join(others.unionByName(again), ["doc_id", "digest"], "left_anti")
+    once = packed.join(again, ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id", "digest"])
+    return single.unionByName(once).select("row.*")

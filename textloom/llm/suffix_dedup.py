@@ -82,8 +82,9 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (least[1:] != least[:-1])]))
             ends = pa.array(np.append(first, len(at)), pa.int32())
             lists = pa.ListArray.from_arrays(ends, pa.array(hashes[at].view(np.int64)))
-            columns = [part.column("doc_id").take(pa.array(text[first])), pa.array(at[first] - starts[text[first]]), pa.array(least[first].view(np.int64)), lists]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "first", "run", "passages"])
+            own = [part.column(c).take(pa.array(text[first])) for c in ("doc_id", "digest")]
+            columns = [*own, pa.array(at[first] - starts[text[first]]), pa.array(least[first].view(np.int64)), lists]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "first", "run", "passages"])
 
 
 def _merged(places: str) -> Column:
@@ -93,18 +94,11 @@ def _merged(places: str) -> Column:
     return F.zip_with(begins, lasts, lambda a, b: F.struct(a.alias("first"), (b + PASSAGE).alias("end")))
 
 
-def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, shared, repeated) for each document that has a passage of at
-    least PASSAGE words in common with another.
-
-    ``shared`` holds the places of all such passages, as the numbers of their
-    first word and of the word after the last.  ``repeated`` holds those that
-    a document with a smaller id has too, as far as it has them.  Words are
-    what stands between white space.  Texts without words share nothing, nor
-    does a row without an id.
-    """
-    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).filter("doc_id is not null")
-    passages = texts.mapInArrow(_passages, "doc_id bigint, first bigint, run bigint, passages array<bigint>")
+def _passages_met(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(doc_id, digest, shared, repeated): what :func:`shared_passages` finds,
+    with a digest that tells the texts of rows with one id apart."""
+    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
+    passages = texts.filter("doc_id is not null").mapInArrow(_passages, "doc_id bigint, digest bigint, first bigint, run bigint, passages array<bigint>")
 
     def met(rows: DataFrame, *keys: str) -> DataFrame:
         """Rows whose keys several documents have, with the smallest id of these."""
@@ -112,18 +106,26 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         both = rows.withColumn("owner", F.min("doc_id").over(same)).withColumn("other", F.max("doc_id").over(same))
         return both.filter("owner != other")
 
-    single = met(passages, "run").select("doc_id", "run", "first", F.posexplode("passages").alias("k", "passage"))
-    found = met(single.select("doc_id", "run", (F.col("first") + F.col("k")).alias("at"), "passage"), "run", "passage")
-    places = found.groupBy("doc_id").agg(
+    single = met(passages, "run").select("doc_id", "digest", "run", "first", F.posexplode("passages").alias("k", "passage"))
+    found = met(single.select("doc_id", "digest", "run", (F.col("first") + F.col("k")).alias("at"), "passage"), "run", "passage")
+    places = found.groupBy("doc_id", "digest").agg(
         F.sort_array(F.collect_set("at")).alias("s"), F.sort_array(F.collect_set(F.when(F.col("doc_id") != F.col("owner"), F.col("at")))).alias("r")
     )
-    return places.select("doc_id", _merged("s").alias("shared"), _merged("r").alias("repeated"))
+    return places.select("doc_id", "digest", _merged("s").alias("shared"), _merged("r").alias("repeated"))
 
 
-def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
-        rows["text"] = [cut_words(t, r) for t, r in zip(rows["text"], rows.pop("repeated"), strict=True)]
-        yield rows
+def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, shared, repeated) for each document that has a passage of at
+    least PASSAGE words in common with another.
+
+    ``shared`` holds the places of all such passages, as the numbers of their
+    first word and of the word after the last.  ``repeated`` holds those that
+    a document with a smaller id has too, as far as it has them.  Words are
+    what stands between white space.  Texts without words share nothing, nor
+    does a row without an id.  Rows that share an id are one document, so they
+    share nothing with each other; each of their different texts has a row.
+    """
+    return _passages_met(docs, id_col, text_col).drop("digest")
 
 
 def cut_words(text: str | None, spans) -> str | None:
@@ -141,10 +143,14 @@ def cut_words(text: str | None, spans) -> str | None:
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every shared passage left only in the document with the
     smallest id that has it.  A document of which nothing is left has an empty
-    text; no row is dropped."""
-    repeated = shared_passages(docs, id_col, text_col).filter(F.size("repeated") > 0).select(F.col("doc_id").alias("cut_id"), "repeated")
-    both = docs.join(repeated, F.col(id_col) == F.col("cut_id"), "left").drop("cut_id")
+    text; no row is dropped, and other columns are kept as they are.  Rows that
+    share an id are one document: each of its texts is cut where another
+    document with a smaller id has the passage."""
+    repeated = _passages_met(docs, id_col, text_col).filter(F.size("repeated") > 0).select("doc_id", "digest", "repeated")
+    # All columns of a row travel as one, so that none can clash with the keys.
+    packed = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("bigint").alias("doc_id"), F.xxhash64(text_col).alias("digest"))
+    both = packed.join(repeated, ["doc_id", "digest"], "left")
     # Only texts that change leave the JVM.
-    changed = both.filter("repeated is not null").select(*[F.col(c) for c in docs.columns], "repeated")
-    texts = changed.withColumnRenamed(text_col, "text").mapInPandas(_cut, docs.withColumnRenamed(text_col, "text").schema)
-    return both.filter("repeated is null").select(*docs.columns).unionByName(texts.withColumnRenamed("text", text_col))
+    cut = F.udf(cut_words, "string", useArrow=True)(F.col("row").getField(text_col), "repeated")
+    columns = [(cut if c == text_col else F.col("row").getField(c)).alias(c) for c in docs.columns]
+    return both.filter("repeated is null").select("row.*").unionByName(both.filter("repeated is not null").select(*columns))
