@@ -38,6 +38,13 @@ BLOCKS = """
 3 100 2 100 4 100 0 0 0 5 90 3 100 8 0 0 0 0     9 80 60 0 6 90 0 0 0    14 70 12 75 20 60 0 0 0
 12 0 3 100 50 0 -1 0 0  40 0 60 0 15 0 -1 0 0    18 0 70 0 0 0 -1 0 0     65 5 5 100 4 0 -1 0 0
 4 100 50 0 0 0 0 0 0    22 85 18 90 15 80 0 0 0  7 60 5 100 4 100 0 0 0  2 100 0 0 3 100 0 0 0
+5 0 6 100 8 0 0 0 1     8 0 5 0 8 0 0 0 1        8 0 8 0 7 0 0 0 1       15 0 6 0 15 0 0 0 1
+16 0 15 0 14 0 0 0 1    25 0 25 0 24 0 0 0 1     40 0 5 0 41 0 0 0 1     41 0 40 0 39 0 0 0 1
+60 0 61 0 6 0 0 0 1     62 5 6 0 60 0 0 0 1      90 0 88 0 91 0 0 0 1    150 3 140 0 160 0 0 0 1
+1 0 90 0 88 0 0 0 1     3 0 25 0 40 0 0 0 1      12 0 90 0 5 0 0 0 1     20 25 40 0 40 0 0 0 1
+11 0 0 0 12 0 0 0 1     30 30 8 0 25 0 0 0 1     240 1 9 0 4 100 0 0 1   2 0 4 100 15 0 0 0 1
+1 100 0 0 1 100 0 0 0   6 100 5 0 8 0 0 0 0      12 90 40 0 41 0 0 0 0   30 80 25 0 24 0 0 0 0
+3 70 15 0 16 0 0 0 0    60 75 62 0 5 0 0 0 0     8 100 88 0 0 0 0 0 0     45 95 2 100 90 0 0 0 0
 """
 
 SKIPPED = frozenset("head script style noscript template svg math iframe object canvas audio video select button textarea title".split())
@@ -48,7 +55,7 @@ BREAKS = frozenset(
     " th thead tr ul".split()
 )
 #: Elements beside the text, and words that name such parts in class, id or role.
-ASIDE = frozenset("nav aside footer form menu dialog search".split())
+ASIDE = frozenset("nav aside footer menu dialog search".split())
 BESIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|adsense|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent"
     r"|disqus|footer|gdpr|masthead|menu|nav|navbar|navigation|newsletter|notices?|pagination|popup|modal|promo|promotion|related|replies"
@@ -63,6 +70,8 @@ MAIN = re.compile(r"(?:^|[\s_-])(?:article|articlebody|post-?body|post-?content|
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*+>)|<[!?/][^>]*+>""", re.S
 )
+#: A tag that the page breaks off in.
+UNFINISHED = re.compile(r"<[a-zA-Z/!?][^>]*\Z")
 ATTRIBUTE = re.compile(r"""(?:^|[\s/"'])(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?(?=[\s/>"'])""", re.I)
 #: Elements whose content is text up to their end tag, whatever it looks like.
 RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in ("script", "style", "textarea", "title", "iframe", "xmp")}
@@ -74,6 +83,7 @@ class Element(NamedTuple):
     article: bool = False
     aside: bool = False
     link: bool = False
+    form: int = 0
 
 
 def entered(above: Element, tag: str, attributes: str) -> Element:
@@ -90,7 +100,7 @@ def entered(above: Element, tag: str, attributes: str) -> Element:
     # A header is beside the text unless it heads the article itself.
     beside = tag in ASIDE or tag == "header" and not above.article or bool(named and tag != "body" and BESIDE.search(named))
     aside = not starts and (above.aside or beside)
-    return Element(tag, above.skipped or hidden, above.article or starts, aside, above.link or tag == "a")
+    return Element(tag, above.skipped or hidden, above.article or starts, aside, above.link or tag == "a", 0 if starts else above.form)
 
 
 class BlockReader:
@@ -98,7 +108,8 @@ class BlockReader:
 
     def __init__(self):
         self.open = [Element("")]
-        self.blocks: list[tuple[str, int, int, bool, bool]] = []
+        self.blocks: list[tuple[str, int, int, bool, bool, int]] = []
+        self.forms = 0
         self.parts: list[str] = []
         self.links = 0
         self.place = self.open[0]
@@ -126,7 +137,10 @@ class BlockReader:
                 if tag in BREAKS:
                     self.leave("p")  # a paragraph ends where the next block begins
                 self.open.append(entered(self.open[-1], tag, attributes))
-        self.text(html[at:])
+                if tag == "form":
+                    self.forms += 1
+                    self.open[-1] = self.open[-1]._replace(form=self.forms)
+        self.text(UNFINISHED.sub("", html[at:]))
         self.end_block()
 
     def leave(self, tag: str) -> None:
@@ -154,7 +168,7 @@ class BlockReader:
 
     def end_block(self) -> None:
         if self.parts and (found := "".join(self.parts).split()):
-            self.blocks.append((" ".join(found), len(found), self.links, self.place.article, self.place.aside))
+            self.blocks.append((" ".join(found), len(found), self.links, self.place.article, self.place.aside, self.place.form))
         self.parts, self.links = [], 0
 
 
@@ -165,7 +179,10 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
     if not reader.blocks:
         return [], np.zeros((0, len(FEATURES)))
     texts, *numbers = zip(*reader.blocks, strict=True)
-    words, links, article, aside = np.array(numbers, float)
+    words, links, article, aside, form = np.array(numbers, float)
+    # A form is beside the text, unless it is wrapped around the page.
+    inside = np.bincount(form.astype(int), words * (1 - aside))
+    aside = np.maximum(aside, (form > 0) & (2 * inside[form.astype(int)] < inside.sum()))
     x = np.zeros((len(texts), len(FEATURES)))
     x[:, 0], x[:, 1], x[:, 6], x[:, 7] = words, np.minimum(100, 100 * links / words), article, aside
     x[1:, 2:4], x[:-1, 4:6] = x[:-1, 0:2], x[1:, 0:2]
