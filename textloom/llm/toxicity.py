@@ -1,174 +1,134 @@
 """Toxicity by two language models, of toxic and of ordinary texts.
 
 Both are Kneser-Ney models over the characters of words, so that they know an
-insult in forms that they have not seen.  Contexts of up to two characters are
-counted over both classes together: what is rare in one class falls back on
+insult in forms that they have not seen.  The longest n-grams are counted by
+the texts they are in, shorter ones by how many characters they follow, which
+tells what is likely in new surroundings.  Contexts of one character and less
+are counted over both classes together: what is rare in one class falls back on
 what is usual in any text, and isn't taken for a sign of the other class.
-Insults are few among a text's words.  Therefore the likelihoods are compared
-word by word.  Forms of one expression in a text count together, by what they
-begin with, and the most telling expression counts for the text, less what a
-text of its length reaches by chance.
+
+Counts, the likelihoods of n-grams and those of words are tables that grow with
+the texts, and each is joined with the next.  Insults are few among a text's
+words.  Therefore the likelihoods are compared word by word.  Forms of one
+expression in a text count together, by what they begin with, and the most
+telling expression counts for the text, less what a text of its length reaches
+by chance.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textloom.llm.common import plain_words, stored
+from textloom.operators.lookup import lookup
 
 #: Characters that a model looks at: one, and those before it.
 ORDER = 5
 #: Up to this order, the two classes share their counts.
 SHARED = 2
 DISCOUNT = 0.75
-#: Powers of two: slots for the counts of each order.  Rare n-grams may share
-#: one; the model has this size whatever the corpus.
-SLOT_BITS = (12, 14, 17, 19, 20)
+#: Likelihood of any character where nothing is known.
+UNKNOWN = 1e-3
 #: Letters that the forms of one expression begin with.
 STEM = 5
+#: Log-likelihood ratio that makes a word telling.
+TELLING = 1.0
 #: Log-likelihood ratio that a text reaches by chance for each e-fold of its
 #: distinct words (and ten more, as short texts vary), what it must exceed that
 #: by for a score of one half, and the slope there.
 BY_CHANCE, HALF, SLOPE = 3.0, -0.3, 0.5
-#: Up to so many labels are sent to every executor, some dozen MB, which saves
-#: moving the texts; more are joined by shuffling both sides.
-SENT_LABELS = 1_000_000
 #: A word's end, and what stands before its start.
 EDGE = "\x00"
+CLASSES = ("ordinary", "toxic")
+
+
+def _windows(word: Column | str) -> Column:
+    """The last ORDER characters up to each one of a word, and up to its end."""
+    padded = F.concat(F.lit(EDGE * (ORDER - 1)), word, F.lit(EDGE))
+    return F.transform(F.sequence(F.lit(1), F.length(word) + 1), lambda i: F.substring(padded, i, F.lit(ORDER)))
+
+
+def _less_last(gram: Column | str) -> Column:
+    return F.substring(gram, F.lit(1), F.length(gram) - 1)
+
 
+def count_ngrams(texts: DataFrame) -> DataFrame:
+    """(gram, ordinary, toxic) for the n-grams of one to ORDER characters in
+    the words of ``texts`` (words array<string>, toxic 0 or 1).
 
-def ngrams(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For the characters of all words, each word followed by its end: whose
-    they are, and per order the hashes of the n-gram and of its context."""
-    pad = EDGE * (ORDER - 1)
-    text = "".join([pad + w + EDGE for w in words])
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + ORDER
-    starts = np.cumsum(sizes) - sizes
-    owner = np.repeat(np.arange(len(words)), sizes - ORDER + 1)
-    at = np.arange(len(owner)) + (owner + 1) * (ORDER - 1)
-    contexts, grams = np.zeros((ORDER, len(at)), np.uint64), np.zeros((ORDER, len(at)), np.uint64)
-    context = np.full(len(at), 17, np.uint64)
-    for n in range(ORDER):
-        if n:
-            context = _mix(context, codes[at - n])
-        contexts[n], grams[n] = context, _mix(_mix(context, codes[at]), np.uint64(n + 3))
-    return owner, grams, contexts
-
-
-def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    x = (a ^ b) * np.uint64(0x9E3779B97F4A7C15)
-    return x ^ (x >> np.uint64(31))
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the n-grams in words, of which ``ordinary`` and ``toxic`` say
-    how many texts of each class have them."""
-    for batch in batches:
-        if not len(batch):
-            continue
-        owner, grams, contexts = ngrams(batch.column("word").to_pylist())
-        texts = np.stack([batch.column(c).to_numpy() for c in ("ordinary", "toxic")])
-        for n in range(ORDER):
-            found, first, which = np.unique(grams[n], return_index=True, return_inverse=True)
-            sums = [np.bincount(which, t[owner], len(found)).astype(np.int64) for t in texts]
-            columns = [np.full(len(found), n), found.view(np.int64), contexts[n][first].view(np.int64), *sums]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["n", "gram", "context", "ordinary", "toxic"])
-
-
-class LanguageModels:
-    """What both models know, as one table of n-grams and one of contexts per
-    order: of an n-gram, its discounted count in each class; of a context, in
-    each class, one over its count and the weight of the next shorter one."""
-
-    def __init__(self):
-        self.grams = [np.zeros((1 << bits, 2), np.float32) for bits in SLOT_BITS]
-        self.contexts = [np.tile(np.float32([0, 0, 1, 1]), (1 << bits, 1)) for bits in SLOT_BITS]
-
-    def ratios(self, words: list[str]) -> np.ndarray:
-        """For each word, the log of how much likelier it is in toxic texts."""
-        owner, grams, contexts = ngrams(words)
-        p = np.full((len(owner), 2), 1e-3, np.float32)
-        for n, bits in enumerate(SLOT_BITS):
-            low = np.uint64((1 << bits) - 1)
-            known = self.contexts[n][contexts[n] & low]
-            p = self.grams[n][grams[n] & low] * known[:, :2] + known[:, 2:] * p
-        return np.bincount(owner, np.log(p[:, 1] / p[:, 0]), len(words))
-
-
-def fit_language_models(texts: DataFrame) -> LanguageModels:
-    """Models from all rows of ``texts`` (words array<string>, toxic 0 or 1).
-
-    The counts are made and added up by Spark; the driver gets the slots of
-    the finished tables, at most two for each of SLOT_BITS.
+    The longest count in how many texts of a class their words are; others, how
+    many different characters they follow there.
     """
-    of = lambda x: F.sum((F.col("toxic") == x).cast("bigint"))
-    words = texts.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(of(0).alias("ordinary"), of(1).alias("toxic"))
-    counts = words.mapInArrow(_count, "n bigint, gram bigint, context bigint, ordinary bigint, toxic bigint")
-    both = [F.sum(c).alias(c) for c in ("ordinary", "toxic")]
-    summed = counts.groupBy("n", "gram", "context").agg(*both)
-    own = F.col("n") >= SHARED
-    total = F.col("ordinary") + F.col("toxic")
-    summed = stored(summed.select("n", "gram", "context", *[F.when(own, F.col(c)).otherwise(total).alias(c) for c in ("ordinary", "toxic")]), "ngrams")
-    size = F.element_at(F.array(*[F.lit((1 << b) - 1) for b in SLOT_BITS]), F.col("n").cast("int") + 1)
-    kinds = [F.sum((F.col(c) > 0).cast("bigint")).alias(f"{c}_kinds") for c in ("ordinary", "toxic")]
-    model = LanguageModels()
-    for column in ("gram", "context"):
-        slots = summed.groupBy("n", F.col(column).bitwiseAND(size).alias("slot")).agg(*both, *kinds).toArrow()
-        n, slot, *values = (slots.column(c).to_numpy() for c in slots.column_names)
-        for k in range(ORDER):
-            counts, differing = np.stack(values)[:, n == k].reshape(2, 2, -1).astype(float)
-            if column == "gram":
-                model.grams[k][slot[n == k]] = np.maximum(counts - DISCOUNT, 0).T
-            else:
-                weight = np.where(counts > 0, DISCOUNT * differing / np.maximum(counts, 1), 1)
-                model.contexts[k][slot[n == k]] = np.concatenate([(counts > 0) / np.maximum(counts, 1), weight]).T
-    return model
-
-
-def text_scores(model: LanguageModels, lists: pa.ListArray) -> np.ndarray:
-    """A score from 0 to 1 for each text, given as its distinct words."""
-    starts = lists.offsets.to_numpy()
-    sizes = np.diff(starts)
-    coded = lists.flatten().dictionary_encode()
-    words = coded.dictionary.to_pylist()
-    best = np.zeros(len(lists))
-    if words:
-        ratios = np.maximum(model.ratios(words), 0)
-        stems: dict[str, int] = {}
-        stem = np.array([stems.setdefault(w[:STEM], len(stems)) for w in words])
-        which, text = coded.indices.to_numpy(), np.repeat(np.arange(len(lists)), sizes)
-        expressions, of = np.unique(text * len(stems) + stem[which], return_inverse=True)
-        np.maximum.at(best, expressions // len(stems), np.bincount(of, ratios[which]))
-    return 1 / (1 + np.exp(np.clip(-SLOPE * (best - BY_CHANCE * np.log(sizes + 10) - HALF), -50, 50)))
+    words = texts.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count_if(F.col("toxic") == 0).alias("ordinary"), F.count_if(F.col("toxic") == 1).alias("toxic")
+    )
+    sums = [F.sum(c).alias(c) for c in CLASSES]
+    longest = stored(words.select(F.explode(_windows("word")).alias("gram"), *CLASSES).groupBy("gram").agg(*sums), "ngrams")
+    found, longer = longest, longest
+    for n in range(ORDER - 1, 0, -1):
+        seen = longer.select(F.substring("gram", 2, n).alias("gram"), *[(F.col(c) > 0).cast("bigint").alias(c) for c in CLASSES])
+        longer = seen.groupBy("gram").agg(*sums)
+        found = found.unionByName(longer)
+    both = F.col("ordinary") + F.col("toxic")
+    return found.select("gram", *[F.when(F.length("gram") <= SHARED, both).otherwise(F.col(c)).alias(c) for c in CLASSES])
+
+
+def window_ratios(windows: DataFrame, ngrams: DataFrame) -> DataFrame:
+    """(window, ratio) for different ``windows``: the log of how much likelier
+    its last character is after the others in toxic texts."""
+    contexts = ngrams.groupBy(_less_last("gram").alias("context")).agg(
+        *[F.sum(c).alias(f"{c}_total") for c in CLASSES], *[F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in CLASSES]
+    )
+    parts = windows.select("window", F.explode(F.sequence(F.lit(1), F.lit(ORDER))).alias("n"))
+    parts = parts.withColumn("gram", F.substring("window", F.lit(ORDER + 1) - F.col("n"), F.col("n"))).withColumn("context", _less_last("gram"))
+    known = parts.join(contexts, "context").join(ngrams, "gram", "left")
+    steps = F.array_sort(F.collect_list(F.struct("n", *[c for k in CLASSES for c in (k, f"{k}_total", f"{k}_kinds")])))
+
+    def likelihood(kind: str) -> Column:
+        def step(shorter: Column, x: Column) -> Column:
+            own = F.greatest(F.coalesce(x[kind], F.lit(0)) - DISCOUNT, F.lit(0.0))
+            total = x[f"{kind}_total"]
+            return F.when(total > 0, (own + DISCOUNT * x[f"{kind}_kinds"] * shorter) / total).otherwise(shorter)
+
+        return F.aggregate("steps", F.lit(UNKNOWN), step)
+
+    return known.groupBy("window").agg(steps.alias("steps")).select("window", F.log(likelihood("toxic") / likelihood("ordinary")).alias("ratio"))
+
+
+def telling_words(words: DataFrame, ngrams: DataFrame) -> DataFrame:
+    """(word, ratio) of the different ``words`` that are likelier in toxic
+    texts, by a log-likelihood ratio of more than TELLING."""
+    windows = words.select("word", F.explode(_windows("word")).alias("window"))
+    ratios = window_ratios(windows.select("window").distinct(), ngrams)
+    return windows.join(ratios, "window").groupBy("word").agg(F.sum("ratio").alias("ratio")).filter(F.col("ratio") > TELLING)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, score) for every row of ``docs``.
 
     ``labels`` (doc_id, toxic 0 or 1) says which documents to learn from; rows
-    with a null are no labels.  A text without words shows nothing toxic and
-    scores next to nothing.
+    with a null are no labels.  A text without a telling word, or without any,
+    scores 0.  Repeated rows are each returned, and rows without
+    an id are scored like others.
     """
-    words = F.array_distinct(plain_words(F.lower(F.col(text_col)))).alias("words")
-    known = labels.select(F.col("doc_id").alias("labelled"), "toxic").dropna().distinct()
-    if known.limit(SENT_LABELS + 1).count() <= SENT_LABELS:
-        known = F.broadcast(known)
-    texts = docs.select(F.col(id_col).alias("labelled"), F.col(text_col)).join(known, "labelled").select("toxic", words)
-    model = docs.sparkSession.sparkContext.broadcast(fit_language_models(texts))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(k, 500) for k in range(0, len(batch), 500)):
-                found = text_scores(model.value, part.column("words"))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found)], ["doc_id", "score"])
-
-    return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), words).mapInArrow(score, "doc_id bigint, score double")
+    own = F.col(id_col).cast("bigint").alias("doc_id")
+    listed = docs.select(own, F.xxhash64(text_col).alias("digest"), F.array_distinct(plain_words(F.lower(F.col(text_col)))).alias("words"))
+    known = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), "toxic").dropna().distinct()
+    ngrams = stored(count_ngrams(listed.join(lookup(known), "doc_id").select("toxic", "words")), "ngrams")
+    vocabulary = stored(listed.select(F.explode("words").alias("word")).distinct(), "vocabulary")
+    telling = lookup(stored(telling_words(vocabulary, ngrams), "telling-words"))
+
+    said = listed.select("doc_id", "digest", F.size("words").alias("n"), F.explode("words").alias("word")).join(telling, "word")
+    text = ("doc_id", "digest", "n")
+    once = said.groupBy(*text, "word").agg(F.max("ratio").alias("ratio"))  # whatever the number of equal rows
+    expressions = once.groupBy(*text, F.substring("word", 1, STEM)).agg(F.sum("ratio").alias("ratio"))
+    best = expressions.groupBy(F.col("doc_id").alias("of"), F.col("digest").alias("text"), "n").agg(F.max("ratio").alias("best"))
+    over = F.col("best") - BY_CHANCE * F.log(F.col("n") + 10) - HALF
+    scored = best.select("of", "text", (1 / (1 + F.exp(-SLOPE * over))).alias("score"))
+    rows = docs.select(own, F.xxhash64(text_col).alias("digest"))
+    both = rows.join(scored, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("digest") == F.col("text")), "left")
+    return both.select("doc_id", F.coalesce("score", F.lit(0.0)).alias("score"))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
