@@ -74,34 +74,32 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
     return found.select("gram", *[F.when(F.length("gram") <= SHARED, both).otherwise(F.col(c)).alias(c) for c in CLASSES])
 
 
-def window_ratios(windows: DataFrame, ngrams: DataFrame) -> DataFrame:
-    """(window, ratio) for different ``windows``: the log of how much likelier
-    its last character is after the others in toxic texts."""
-    contexts = ngrams.groupBy(_less_last("gram").alias("context")).agg(
-        *[F.sum(c).alias(f"{c}_total") for c in CLASSES], *[F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in CLASSES]
-    )
-    parts = windows.select("window", F.explode(F.sequence(F.lit(1), F.lit(ORDER))).alias("n"))
-    parts = parts.withColumn("gram", F.substring("window", F.lit(ORDER + 1) - F.col("n"), F.col("n"))).withColumn("context", _less_last("gram"))
-    known = parts.join(contexts, "context").join(ngrams, "gram", "left")
-    steps = F.array_sort(F.collect_list(F.struct("n", *[c for k in CLASSES for c in (k, f"{k}_total", f"{k}_kinds")])))
-
-    def likelihood(kind: str) -> Column:
-        def step(shorter: Column, x: Column) -> Column:
-            own = F.greatest(F.coalesce(x[kind], F.lit(0)) - DISCOUNT, F.lit(0.0))
-            total = x[f"{kind}_total"]
-            return F.when(total > 0, (own + DISCOUNT * x[f"{kind}_kinds"] * shorter) / total).otherwise(shorter)
-
-        return F.aggregate("steps", F.lit(UNKNOWN), step)
+def word_ratios(words: DataFrame, ngrams: DataFrame) -> DataFrame:
+    """(word, ratio) for different ``words``: the log of how much likelier the
+    word is in toxic texts.
 
-    return known.groupBy("window").agg(steps.alias("steps")).select("window", F.log(likelihood("toxic") / likelihood("ordinary")).alias("ratio"))
-
-
-def telling_words(words: DataFrame, ngrams: DataFrame) -> DataFrame:
-    """(word, ratio) of the different ``words`` that are likelier in toxic
-    texts, by a log-likelihood ratio of more than TELLING."""
-    windows = words.select("word", F.explode(_windows("word")).alias("window"))
-    ratios = window_ratios(windows.select("window").distinct(), ngrams)
-    return windows.join(ratios, "window").groupBy("word").agg(F.sum("ratio").alias("ratio")).filter(F.col("ratio") > TELLING)
+    Each character is looked up with ever more of those before it; tables of
+    n-grams that are small enough travel to the words, which then stay where
+    they are until each is summed up.
+    """
+    rows = words.select("word", F.explode(_windows("word")).alias("window"), *[F.lit(UNKNOWN).alias(f"p_{c}") for c in CLASSES])
+    sizes = dict(ngrams.groupBy(F.length("gram")).count().collect())
+    for n in range(1, ORDER + 1):
+        grams = ngrams.filter(F.length("gram") == n)
+        contexts = grams.groupBy(_less_last("gram").alias("context")).agg(
+            *[F.sum(c).alias(f"{c}_total") for c in CLASSES], *[F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in CLASSES]
+        )
+        keyed = rows.withColumn("gram", F.substring("window", ORDER + 1 - n, n)).withColumn("context", _less_last("gram"))
+        known = keyed.join(lookup(contexts, sizes.get(n, 0)), "context", "left").join(lookup(grams, sizes.get(n, 0)), "gram", "left")
+
+        def likelihood(kind: str) -> Column:
+            total = F.col(f"{kind}_total")
+            own = F.greatest(F.coalesce(kind, F.lit(0)) - DISCOUNT, F.lit(0.0)) / total
+            shorter = F.when(total > 0, DISCOUNT * F.col(f"{kind}_kinds") / total).otherwise(1.0)
+            return F.when(total > 0, own).otherwise(0.0) + shorter * F.col(f"p_{kind}")
+
+        rows = known.select("word", "window", *[likelihood(c).alias(f"p_{c}") for c in CLASSES])
+    return rows.groupBy("word").agg(F.sum(F.log(F.col("p_toxic") / F.col("p_ordinary"))).alias("ratio"))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -117,7 +115,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     known = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), "toxic").dropna().distinct()
     ngrams = stored(count_ngrams(listed.join(lookup(known), "doc_id").select("toxic", "words")), "ngrams")
     vocabulary = stored(listed.select(F.explode("words").alias("word")).distinct(), "vocabulary")
-    telling = lookup(stored(telling_words(vocabulary, ngrams), "telling-words"))
+    telling = lookup(stored(word_ratios(vocabulary, ngrams).filter(F.col("ratio") > TELLING), "telling-words"))
 
     said = listed.select("doc_id", "digest", F.size("words").alias("n"), F.explode("words").alias("word")).join(telling, "word")
     text = ("doc_id", "digest", "n")
