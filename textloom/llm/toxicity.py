@@ -17,6 +17,10 @@ by chance.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +42,9 @@ TELLING = 1.0
 #: distinct words (and ten more, as short texts vary), what it must exceed that
 #: by for a score of one half, and the slope there.
 BY_CHANCE, HALF, SLOPE = 3.0, -0.3, 0.5
+#: Up to so many n-grams, some dozen MB, are sent to every executor as arrays,
+#: which is many times faster; more are joined, with the same results.
+SENT_NGRAMS = 2_000_000
 #: A word's end, and what stands before its start.
 EDGE = "\x00"
 CLASSES = ("ordinary", "toxic")
@@ -74,12 +81,84 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
     return found.select("gram", *[F.when(F.length("gram") <= SHARED, both).otherwise(F.col(c)).alias(c) for c in CLASSES])
 
 
+def _key(codes: np.ndarray, first: int, last: int) -> np.ndarray:
+    """A hash of the characters from the ``first`` to the ``last`` but one, counted from the end of each row."""
+    key = np.full(len(codes), last, np.uint64)
+    for k in range(first, last):
+        key = (key ^ codes[:, ORDER - 1 - k]) * np.uint64(0x9E3779B97F4A7C15)
+        key ^= key >> np.uint64(31)
+    return key
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+
+
+class SentNgrams:
+    """The counts of all n-grams as sorted arrays, for each length those of
+    n-grams and of their contexts (total and number of different ones)."""
+
+    def __init__(self, ngrams: pa.Table):
+        grams = ngrams["gram"].to_pylist()
+        codes = _codes("".join(g.rjust(ORDER) for g in grams)).reshape(-1, ORDER)
+        counts = np.column_stack([ngrams[c].to_numpy() for c in CLASSES]).astype(float)
+        sizes = np.fromiter(map(len, grams), np.int64, len(grams))
+        self.tables = []
+        for n in range(1, ORDER + 1):
+            some, own = codes[sizes == n], counts[sizes == n]
+            keys = _key(some, 0, n)
+            order = np.argsort(keys)
+            contexts, which = np.unique(_key(some, 1, n), return_inverse=True)
+            sums = np.zeros((len(contexts), 4))
+            np.add.at(sums, which, np.column_stack([own, own > 0]))
+            self.tables.append((keys[order], own[order], contexts, sums))
+
+    @staticmethod
+    def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """The values of the ``wanted`` keys, 0 where there is none."""
+        if not len(keys):
+            return np.zeros((len(wanted), values.shape[1]))
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return values[at] * (keys[at] == wanted)[:, None]
+
+    def ratios(self, words: list[str]) -> np.ndarray:
+        pad = EDGE * (ORDER - 1)
+        codes = _codes("".join([pad + w + EDGE for w in words]))
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        owner = np.repeat(np.arange(len(words)), sizes)
+        starts = np.arange(len(owner)) + owner * (ORDER - 1)
+        windows = np.lib.stride_tricks.sliding_window_view(codes, ORDER)[starts]
+        p = np.full((len(owner), 2), UNKNOWN)
+        for n, (keys, counts, contexts, sums) in enumerate(self.tables, 1):
+            own = self._found(keys, counts, _key(windows, 0, n))
+            known = self._found(contexts, sums, _key(windows, 1, n))
+            total, kinds = known[:, :2], known[:, 2:]
+            seen = np.maximum(total, 1)
+            p = np.where(total > 0, np.maximum(own - DISCOUNT, 0) / seen + DISCOUNT * kinds / seen * p, p)
+        return np.bincount(owner, np.log(p[:, 1] / p[:, 0]), len(words))
+
+
 def word_ratios(words: DataFrame, ngrams: DataFrame) -> DataFrame:
     """(word, ratio) for different ``words``: the log of how much likelier the
-    word is in toxic texts.
+    word is in toxic texts.  ``ngrams`` should be stored."""
+    if ngrams.count() > SENT_NGRAMS:
+        return joined_ratios(words, ngrams)
+    model = words.sparkSession.sparkContext.broadcast(SentNgrams(ngrams.toArrow()))
+
+    def ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                found = model.value.ratios(batch.column("word").to_pylist())
+                yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(found)], ["word", "ratio"])
+
+    return words.select("word").mapInArrow(ratios, "word string, ratio double")
+
+
+def joined_ratios(words: DataFrame, ngrams: DataFrame) -> DataFrame:
+    """What :func:`word_ratios` gives, for n-grams in any number.
 
-    Each character is looked up with ever more of those before it; tables of
-    n-grams that are small enough travel to the words, which then stay where
+    Each character is looked up with ever more of those before it.  Tables for
+    one length that are small enough travel to the words, which then stay where
     they are until each is summed up.
     """
     rows = words.select("word", F.explode(_windows("word")).alias("window"), *[F.lit(UNKNOWN).alias(f"p_{c}") for c in CLASSES])
