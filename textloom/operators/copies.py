@@ -28,3 +28,26 @@ def copies_by_author(comments: DataFrame, author: str = "user_id", key: str = "_
         F.sum(F.when(copied, F.col("n")).otherwise(0)).alias("copies"),
         F.sum(F.when(copied, (F.col("n") - 1) * F.greatest(F.col("size") - 1, F.lit(0))).otherwise(0)).alias("surplus_pairs"),
     )
+
+
+def shared_texts(comments: DataFrame, author: str = "user_id", text_col: str = "text", min_size: int = 10) -> DataFrame:
+    """``author, digest, least``: each text of at least ``min_size`` characters once for
+    every author who posted it, if there are two or more; ``least`` is
+    the smallest of them.
+
+    Repeats by one author are dropped before authors are counted, so what is
+    shuffled grows with the different texts of the authors.
+    """
+    long = comments.filter(F.col(author).isNotNull() & (F.length(text_col) >= min_size))
+    posted = long.select(author, F.sha2(text_col, 256).alias("digest")).distinct()
+    least, most = F.min(author), F.max(author)
+    several = posted.groupBy("digest").agg(least.alias("least"), most.alias("most")).filter("least < most")
+    return posted.join(several.select("digest", "least"), "digest")
+
+
+def repeated_by_author(comments: DataFrame, author: str = "user_id", text_col: str = "text", min_size: int = 10) -> DataFrame:
+    """``author, digest`` of the texts of at least ``min_size`` characters that
+    their author posted more than once; ``comments`` has each comment once."""
+    long = comments.filter(F.col(author).isNotNull() & (F.length(text_col) >= min_size))
+    texts = long.groupBy(author, F.sha2(text_col, 256).alias("digest")).agg(F.count(F.lit(1)).alias("n"))
+    return texts.filter("n > 1").select(author, "digest")

@@ -158,11 +158,16 @@ def discover_words(
     return tied.join(free, "word").select("word", "freq", "cohesion", "freedom")
 
 
-def words_of_texts(docs: DataFrame, keep: tuple[str, ...], text_col: str = "text") -> DataFrame:
-    """``keep..., word``: the different two-character Chinese words of each text."""
+def word_sets(docs: DataFrame, keep: tuple[str, ...], text_col: str = "text") -> DataFrame:
+    """``keep..., words``: the different two-character Chinese words of each text."""
     pairs = F.filter(shifted(F.col("_chars"), 2), lambda p: is_han(p["c0"], p["c1"]))
     words = F.array_distinct(F.transform(pairs, lambda p: F.concat(p["c0"], p["c1"])))
-    return with_chars(docs, text_col, keep).select(*keep, F.explode(words).alias("word"))
+    return with_chars(docs, text_col, keep).select(*keep, words.alias("words"))
+
+
+def words_of_texts(docs: DataFrame, keep: tuple[str, ...], text_col: str = "text") -> DataFrame:
+    """``keep..., word``: one row for each word of :func:`word_sets`."""
+    return word_sets(docs, keep, text_col).select(*keep, F.explode("words").alias("word"))
 
 
 def top_words(scored: DataFrame, group: str, n: int) -> DataFrame:
@@ -186,3 +191,29 @@ def typical_words(counts: DataFrame, group: str, n: int = 10, min_texts: int = 2
     score = F.round(F.col("n") * F.log(F.lit(float(groups)) / F.col("df")), 6)
     scored = counts.filter(F.col("n") >= min_texts).join(spread, "word").withColumn("score", score)
     return top_words(scored, group, n).select(group, "rank", "word", "n", "df", "score")
+
+
+def rising_words(counts: DataFrame, totals: DataFrame, week: str = "week", n: int = 10, weeks: int = 4) -> DataFrame:
+    """``week, rank, word, n, before, score``: the ``n`` words of each week whose
+    use rose most against the ``weeks`` weeks before.
+
+    ``counts`` has ``week, word, n``, the texts of a week that contain the word,
+    and ``totals`` has ``week, total``, those with any word.  ``score`` is n
+    times the logarithm of how much larger the word's share has become; only
+    words above 0 are shown, and no week that follows ``weeks`` silent ones.
+    """
+
+    def with_past(table: DataFrame, key: list[str], now: str, past: str) -> DataFrame:
+        # A week's count is also part of the past of the weeks that follow.
+        later = F.explode(F.sequence(F.lit(0), F.lit(weeks))).alias("_k")
+        dealt = table.select(F.col(week), *key, now, later)
+        both = dealt.groupBy(F.date_add(week, F.col("_k") * 7).alias(week), *key)
+        return both.agg(
+            F.sum(F.when(F.col("_k") == 0, F.col(now)).otherwise(0)).alias(now), F.sum(F.when(F.col("_k") > 0, F.col(now)).otherwise(0)).alias(past)
+        ).filter(F.col(now) > 0)
+
+    sizes = with_past(totals, [], "total", "before_total").filter("before_total > 0")
+    used = with_past(counts, ["word"], "n", "before").join(F.broadcast(sizes), week)
+    growth = (F.col("n") / F.col("total")) / ((F.col("before") + 1) / (F.col("before_total") + 1))
+    scored = used.withColumn("score", F.round(F.col("n") * F.log(growth), 6)).filter("score > 0")
+    return top_words(scored, week, n).select(week, "rank", "word", "n", "before", "score")

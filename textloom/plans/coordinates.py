@@ -12,10 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textloom.functions import clean_text
 from textloom.operators import classify as C
 from textloom.operators import cluster as K
-from textloom.operators.text import distinct_documents
-from textloom.plans.common import materialize, output_dir, write_quarantine, write_report
+from textloom.operators.deciles import decile, decile_bounds
+from textloom.operators.text import distinct_documents, successor_counts
+from textloom.operators.text_measures import MEASURES, text_measures
+from textloom.plans.common import distinct_comments, materialize, output_dir, write_quarantine, write_report
 from textloom.sources.tables import read_table
 from textloom.sources.text_files import write_text_lines
 
@@ -37,6 +40,26 @@ def fixed_centres(rows: DataFrame, k: int = 7) -> list[list[float]]:
     return [[float(ch) for ch in r["value"]] for r in firsts]
 
 
+def comment_coordinates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``_id, coordinate``: every comment's text as the eight digits that the
+    jobs below cluster.
+
+    Each digit says in which tenth of all comments one measure of the text
+    falls; see :data:`~textloom.operators.text_measures.MEASURES`.  Comments
+    without text are all zeros.  The result is written as the table
+    ``coordinates`` of ``out_dir``, which the other jobs take as ``tables_dir``.
+    """
+    out = output_dir(spark, "comment_coordinates", out_dir)
+    store = lambda df, name: materialize(df, f"{out}/steps/{name}")
+    docs = store(distinct_comments(spark, tables_dir, "content").select("_id", clean_text("content").alias("text")), "texts")
+    successors = store(successor_counts(docs, "text"), "successors")
+    measured = store(text_measures(docs, successors), "measures")
+    bounds = decile_bounds(measured, MEASURES, store)
+    digits = measured.select("_id", F.concat(*[decile(m, bounds[m]).cast("string") for m in MEASURES]).alias("coordinate"))
+    empty = docs.filter("text IS NULL OR text = ''").select("_id", F.lit("0" * DIMS).alias("coordinate"))
+    return materialize(digits.unionByName(empty), f"{out}/coordinates.parquet")
+
+
 def digit_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """``_id, coordinate, features`` for every valid coordinate."""
     rows, _ = _features(spark, tables_dir, "digit_features", out_dir)

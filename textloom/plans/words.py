@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textloom.functions import clean_text
+from textloom.functions import clean_text, utc_day
 from textloom.operators import words as W
 from textloom.operators.classify import keyed_split
 from textloom.operators.text import next_characters, successor_counts
@@ -85,3 +85,19 @@ def article_keywords(spark: SparkSession, tables_dir: str, n: int = 10, out_dir:
     docs = distinct_comments(spark, tables_dir, "article_id", "content").select("article_id", clean_text("content").alias("text"))
     counts = W.words_of_texts(docs, ("article_id",)).groupBy("article_id", "word").agg(F.count(F.lit(1)).alias("n"))
     return W.typical_words(materialize(counts, f"{out}/counts"), "article_id", n)
+
+
+def trending_words(spark: SparkSession, tables_dir: str, n: int = 10, weeks: int = 4, out_dir: str | None = None) -> DataFrame:
+    """``week, rank, word, n, before, score``: what commenters newly talk about,
+    as the ``n`` two-character words of each week (from Monday, in UTC) whose
+    use rose most against the ``weeks`` weeks before."""
+    out = output_dir(spark, "trending_words", out_dir)
+    day = utc_day("created_at")
+    monday = F.date_sub(day, F.weekday(day)).alias("week")
+    docs = distinct_comments(spark, tables_dir, "created_at", "content").select(monday, clean_text("content").alias("text"))
+    # The row with a null word counts the texts that have any.
+    words = W.word_sets(docs, ("week",)).filter(F.size("words") > 0)
+    counted = words.select("week", F.explode(F.concat("words", F.array(F.lit(None).cast("string")))).alias("word"))
+    counts = materialize(counted.groupBy("week", "word").agg(F.count(F.lit(1)).alias("n")), f"{out}/counts")
+    totals = counts.filter("word IS NULL").select("week", F.col("n").alias("total"))
+    return W.rising_words(counts.filter("word IS NOT NULL"), totals, n=n, weeks=weeks)
