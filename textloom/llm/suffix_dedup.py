@@ -4,7 +4,8 @@ Every run of ``PASSAGE`` words is hashed.  For each, the smallest document id
 that has it is looked up, so a word counts as repeated only where it stands in
 a run that a document with a smaller id has as a whole.  Runs meet by the
 smallest hash of a shorter run within them, which neighbours mostly have in
-common: they travel together, and most travel with nothing to meet.
+common.  Shorter runs that a single document has are left out first, and with
+them most passages.
 """
 
 from __future__ import annotations
@@ -16,9 +17,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textloom.llm.common import stored
+
 #: Words of a shared passage, at least.
 PASSAGE = 50
 #: Words of the shorter runs, and how many of them a passage holds.
@@ -100,14 +103,17 @@ def _passages_met(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
     passages = texts.filter("doc_id is not null").mapInArrow(_passages, "doc_id bigint, digest bigint, first bigint, run bigint, passages array<bigint>")
 
+    # Aggregates instead of windows: a passage that most documents have is
+    # folded in every task first, and its rows stay spread over the join's tasks.
     def met(rows: DataFrame, *keys: str) -> DataFrame:
-        """Rows whose keys several documents have, with the smallest id of these."""
-        same = Window.partitionBy(*keys)
-        both = rows.withColumn("owner", F.min("doc_id").over(same)).withColumn("other", F.max("doc_id").over(same))
-        return both.filter("owner != other")
-
-    single = met(passages, "run").select("doc_id", "digest", "run", "first", F.posexplode("passages").alias("k", "passage"))
-    found = met(single.select("doc_id", "digest", "run", (F.col("first") + F.col("k")).alias("at"), "passage"), "run", "passage")
+        """Keys that several documents have, with the smallest id of these."""
+        ends = rows.groupBy(*keys).agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("other"))
+        return ends.filter("owner != other").drop("other")
+
+    runs = stored(met(passages, "run").select("run"), "shared-runs")
+    single = passages.join(runs, "run", "left_semi").select("doc_id", "digest", "run", "first", F.posexplode("passages").alias("k", "passage"))
+    single = stored(single.select("doc_id", "digest", "run", (F.col("first") + F.col("k")).alias("at"), "passage"), "passages")
+    found = single.join(met(single, "run", "passage"), ["run", "passage"])
     places = found.groupBy("doc_id", "digest").agg(
         F.sort_array(F.collect_set("at")).alias("s"), F.sort_array(F.collect_set(F.when(F.col("doc_id") != F.col("owner"), F.col("at")))).alias("r")
     )
