@@ -115,15 +115,19 @@ def fingerprint_links(prints: DataFrame, radius: int = 3, tile_rows: int = 4096)
     cell = sum((c.cast("bigint") + 16) * 64**k for k, c in enumerate(counts))
     placed = stored(prints.select(fp.alias("fp"), cell.alias("cell")), "fingerprints")
     largest = placed.groupBy("cell").count().agg(F.max("count")).first()[0] or 0
-    tiles = (
-        placed.groupBy("cell", F.pmod(F.xxhash64("fp"), F.lit(largest // tile_rows + 1)).alias("part"))
-        .agg(F.collect_list("fp").alias("fps"))
-    )
+    part = F.pmod(F.xxhash64("fp"), F.lit(largest // tile_rows + 1))
+    tiles = placed.groupBy("cell", part.alias("part")).agg(F.collect_list("fp").alias("fps"))
     steps = [d for d in itertools.product(range(-radius, radius + 1), repeat=QUARTERS) if sum(map(abs, d)) <= radius and d >= (0,) * QUARTERS]
     reach = F.array(*[F.lit(sum(x * 64**k for k, x in enumerate(d))) for d in steps])
-    left = tiles.select(F.explode(reach).alias("step"), "cell", F.col("part").alias("part_a"), F.col("fps").alias("a"))
-    left = left.select((F.col("cell") + F.col("step")).alias("cell"), "step", "part_a", "a")
-    pairs = left.join(tiles.withColumnRenamed("fps", "b"), "cell").filter("step != 0 or part_a <= part")
+    # Pairs of tile numbers are spread first and fetch their tiles then, so that
+    # a crowded cell is compared by all tasks.
+    numbers = placed.select("cell", part.alias("part")).distinct()
+    left = numbers.select(F.explode(reach).alias("step"), F.col("cell").alias("cell_a"), F.col("part").alias("part_a"))
+    near = left.withColumn("cell", F.col("cell_a") + F.col("step")).join(numbers, "cell").filter("step != 0 or part_a <= part")
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = near.drop("step").repartition(tasks, "cell_a", "part_a", "cell", "part")
+    first = tiles.select(F.col("cell").alias("cell_a"), F.col("part").alias("part_a"), F.col("fps").alias("a"))
+    pairs = near.join(first, ["cell_a", "part_a"]).join(tiles.withColumnRenamed("fps", "b"), ["cell", "part"])
     return pairs.select("a", "b").mapInArrow(_compare(radius), "u bigint, v bigint")
 
 
