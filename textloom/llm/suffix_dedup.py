@@ -113,7 +113,9 @@ def _passages_met(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     runs = stored(met(passages, "run").select("run"), "shared-runs")
     single = passages.join(runs, "run", "left_semi").select("doc_id", "digest", "run", "first", F.posexplode("passages").alias("k", "passage"))
     single = stored(single.select("doc_id", "digest", "run", (F.col("first") + F.col("k")).alias("at"), "passage"), "passages")
-    found = single.join(met(single, "run", "passage"), ["run", "passage"])
+    # Stored, so that the join deals both sides out anew and can split a common passage.
+    owners = stored(met(single, "run", "passage"), "passage-owners")
+    found = single.join(owners, ["run", "passage"])
     places = found.groupBy("doc_id", "digest").agg(
         F.sort_array(F.collect_set("at")).alias("s"), F.sort_array(F.collect_set(F.when(F.col("doc_id") != F.col("owner"), F.col("at")))).alias("r")
     )
