@@ -111,8 +111,9 @@ def _passages_met(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         return ends.filter("owner != other").drop("other")
 
     runs = stored(met(passages, "run").select("run"), "shared-runs")
-    single = passages.join(runs, "run", "left_semi").select("doc_id", "digest", "run", "first", F.posexplode("passages").alias("k", "passage"))
-    single = stored(single.select("doc_id", "digest", "run", (F.col("first") + F.col("k")).alias("at"), "passage"), "passages")
+    near = stored(passages.join(runs, "run", "left_semi"), "passages")
+    single = near.select("doc_id", "digest", "run", "first", F.posexplode("passages").alias("k", "passage"))
+    single = single.select("doc_id", "digest", "run", (F.col("first") + F.col("k")).alias("at"), "passage")
     # Stored, so that the join deals both sides out anew and can split a common passage.
     owners = stored(met(single, "run", "passage"), "passage-owners")
     found = single.join(owners, ["run", "passage"])
