@@ -100,3 +100,22 @@ def test_word_labels_invert_ids(spark):
     ids = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
     words = sorted(r["word"] for r in T.word_labels(ids).collect())
     assert words == sorted(["你好", "好啊", "啊a", "a😀"])
+
+
+def test_lattice_and_word_edges_are_counted_by_short_keys(spark):
+    df = spark.createDataFrame([("1", "abcd")], "_id string, content string")
+    plan = lambda made: made._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan(T.lattice_edges(df, "content"))
+    keys = next(line for line in plan(T.word_edges(df, "content")).splitlines() if "Aggregate [" in line).split("], [")[0]
+    assert "word" not in keys and "concat" not in keys
+
+
+def test_many_comments_are_taken_apart_by_many_tasks(spark, scratch, monkeypatch):
+    from textloom.plans import common
+
+    monkeypatch.setattr(common, "COMMENTS_PER_TASK", 10)
+    rows = spark.range(1000).selectExpr("cast(id % 900 as string) AS _id", "'ab' AS content")
+    rows.write.parquet(f"{scratch}/comments.parquet")
+    docs = common.distinct_comments(spark, scratch, "content")
+    assert docs.rdd.getNumPartitions() == 100
+    assert docs.count() == 900
