@@ -16,7 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from textloom.functions import clean_text, code_points, shifted, utc_day
+from textloom.functions import clean_text, utc_day
+from textloom.operators.text import pair_counts
 from textloom.streaming.sinks import batch_writer, latest_per_key, read_batches, shuffle_partitions
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,10 +38,7 @@ def pair_count_updates(comments: DataFrame, by_day: bool = False) -> DataFrame:
     keys = ["day"] if by_day else []
     docs = comments.select("_id", "content", "created_at").dropDuplicates(["_id"])
     cols = [utc_day(F.col("created_at")).alias("day")] if by_day else []
-    pairs = docs.select(*cols, F.explode(shifted(code_points(clean_text("content")), 2)).alias("p"))
-    return pairs.groupBy(*keys, F.col("p.c0").alias("src"), F.col("p.c1").alias("dst")).agg(
-        F.count(F.lit(1)).alias("weight")
-    )
+    return pair_counts(docs.select(*cols, clean_text("content").alias("text")), "text", by=tuple(keys))
 
 
 def start_pair_counts(
