@@ -101,6 +101,13 @@ def daily_pair_counts(comments: DataFrame) -> DataFrame:
     return pairs.groupBy("day", F.col("p.c0").alias("src"), F.col("p.c1").alias("dst")).agg(F.count(F.lit(1)).alias("weight"))
 
 
+def batch_pair_counts(comments: DataFrame) -> DataFrame:
+    """``src, dst, weight, first_day, last_day``: what a batch of comments adds to the pair table."""
+    return daily_pair_counts(comments).groupBy("src", "dst").agg(
+        F.sum("weight").alias("weight"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
+    )
+
+
 def merge_batch(spark: SparkSession, store: str, comments: DataFrame, days: list[dt.date]) -> bool:
     """Merge the comments loaded on ``days`` (UTC) into the store, each day as
     a delta of its own.
