@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 import pytest
 
 from textloom.operators import text as T
 from textloom.plans.membership import count_lines_containing, import_membership_files, text_lines_scan
-from textloom.sources.text_files import read_text_lines, write_text_lines
+from textloom.sources.text_files import pack_lines, read_text_lines, write_text_lines
 from textloom.streaming.assign import read_assignments, start_assign
 from textloom.streaming.members import read_member_quarantine, read_members, start_member_import
 from textloom.streaming.pair_counts import read_pair_counts, start_pair_counts
@@ -93,6 +94,22 @@ def test_member_import_stream_processes_each_file_once(spark, scratch):
     assert [r["value"] for r in read_member_quarantine(spark, out).collect()] == ["junk"]
 
 
+def test_member_import_takes_many_small_files_packed(spark, scratch):
+    # Made-up membership files of one line each, every tenth malformed and one over 20 MB long.
+    land, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    names = [f"run-{i:03d}/part é=1" for i in range(200)]
+    rows = [("broken\tline\r" if i % 10 == 0 else f"({i},[(a{i},1)]),\r", name) for i, name in enumerate(names)]
+    rows.append((f"(7,[({'x' * 21_000_000},1)])", "long"))
+    for part in (rows[:80], rows[80:]):
+        pack_lines(spark.createDataFrame(part, "value string, source_file string").repartition(2, "source_file"), f"{land}/{len(part)}")
+        start_member_import(text_line_stream(spark, f"{land}/*", 1, packed=True), out, ckpt).awaitTermination()
+    assert len(glob.glob(f"{land}/*/*.parquet")) == 4
+    got = sorted((r["source_file"], r["cluster"], len(r["id"])) for r in read_members(spark, out).collect())
+    assert got == [("long", 7, 21_000_000)] + [(n, i, len(f"a{i}")) for i, n in enumerate(names) if i % 10]
+    bad = sorted((r["source_file"], r["value"]) for r in read_member_quarantine(spark, out).collect())
+    assert bad == [(n, "broken\tline\r") for n in names[::10]]
+
+
 def test_assign_stream_handles_each_id_once(spark, scratch):
     land = f"{scratch}/landing"
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"

@@ -45,3 +45,10 @@ def write_text_lines(
     """
     col = F.col(line) if isinstance(line, str) else line
     df.select(col.alias("value")).write.mode(mode).option("lineSep", "\n").text(path)
+
+
+def pack_lines(lines: DataFrame, path: str) -> None:
+    """Write ``value, source_file`` rows as a few Parquet files, one for each
+    partition of ``lines``, in place of a text file for each source file.
+    Every line is kept as it is, whatever its length and characters."""
+    lines.select("value", "source_file").write.mode("errorifexists").parquet(path)
