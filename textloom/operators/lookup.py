@@ -18,3 +18,16 @@ def lookup(table: DataFrame, rows: int | None = None) -> DataFrame:
     """
     count = table.count() if rows is None else rows
     return F.broadcast(table) if count <= BROADCAST_ROWS else table
+
+
+def heaviest(table: DataFrame, weight: str, rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The part of ``table`` that is looked up most, marked to be sent to every
+    executor, and the rest: ``None`` if all of its ``rows`` can be sent.
+
+    ``weight`` says how often a row is looked up.  Only lookups that miss the
+    first part need shuffling for the second.
+    """
+    if rows <= BROADCAST_ROWS:
+        return F.broadcast(table), None
+    least = table.agg(F.percentile_approx(weight, 1 - BROADCAST_ROWS / rows)).first()[0]
+    return F.broadcast(table.filter(F.col(weight) > least)), table.filter(F.col(weight) <= least)

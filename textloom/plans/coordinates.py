@@ -53,7 +53,7 @@ def comment_coordinates(spark: SparkSession, tables_dir: str, out_dir: str | Non
     store = lambda df, name: materialize(df, f"{out}/steps/{name}")
     docs = store(distinct_comments(spark, tables_dir, "content").select("_id", clean_text("content").alias("text")), "texts")
     successors = store(successor_counts(docs, "text"), "successors")
-    measured = store(text_measures(docs, successors), "measures")
+    measured = store(text_measures(docs, successors, store), "measures")
     bounds = decile_bounds(measured, MEASURES, store)
     digits = measured.select("_id", F.concat(*[decile(m, bounds[m]).cast("string") for m in MEASURES]).alias("coordinate"))
     empty = docs.filter("text IS NULL OR text = ''").select("_id", F.lit("0" * DIMS).alias("coordinate"))
