@@ -32,11 +32,18 @@ def is_han(*characters: Column) -> Column:
     return every
 
 
-def character_totals(successors: DataFrame) -> tuple[DataFrame, int]:
+def character_totals(successors: DataFrame, store: Store | None = None) -> tuple[DataFrame, int]:
     """``token, freq`` from :func:`~textloom.operators.text.successor_counts`,
-    and the number of all characters."""
+    and the number of all characters.
+
+    With ``store`` the frequencies are kept, so that the much longer
+    ``successors`` are read once, however often the frequencies are used.
+    """
     freq = successors.groupBy(F.col("src").alias("token")).agg(F.sum("weight").alias("freq"))
-    return freq, successors.agg(F.sum("weight")).first()[0] or 0
+    if store is None:
+        return freq, successors.agg(F.sum("weight")).first()[0] or 0
+    freq = store(freq, "characters")
+    return freq, freq.agg(F.sum("freq")).first()[0] or 0
 
 
 def bound_pairs(successors: DataFrame, min_count: int = 10, min_lift: int = 10) -> DataFrame:
@@ -111,17 +118,22 @@ def cohesion(words: DataFrame, freqs: DataFrame, total: int) -> DataFrame:
 def freedom(texts: DataFrame, words: DataFrame, text_col: str = "text", sizes: tuple[int, ...] = (2, 3, 4)) -> DataFrame:
     """``word, freedom``: the entropy of the characters before or after a word,
     whichever is less.  The edge of a text counts as one more character."""
-    edge = F.array(F.lit(None).cast("string"))
-    padded = with_chars(texts, text_col).select(F.concat(edge, "_chars", edge).alias("_chars"))
-    known, seen = lookup(words.select("word")), None
-    for n in sizes:
-        runs = padded.select(F.inline(shifted(F.col("_chars"), n + 2)))
-        c = [F.col(f"c{k}") for k in range(1, n + 1)]
-        found = runs.filter(is_han(*c)).select(F.concat(*c).alias("word"), F.col("c0").alias("before"), F.col(f"c{n + 1}").alias("after"))
-        seen = found if seen is None else seen.unionByName(found)
-    met = seen.join(known, "word", "left_semi").groupBy("word", "before", "after").agg(F.count(F.lit(1)).alias("n"))
-    sides = met.select("word", "n", F.posexplode(F.array("before", "after")).alias("side", "c"))
-    one = sides.groupBy("word", "side", "c").agg(F.sum("n").cast("double").alias("n"))
+    least, most = min(sizes), max(sizes)
+    edge = F.lit(None).cast("string")
+    # One window for words of all sizes; the last ones need room after the text.
+    padded = with_chars(texts, text_col).select(F.concat(F.array(edge), "_chars", F.array_repeat(edge, most - least + 1)).alias("_chars"))
+    runs = padded.select(F.inline(shifted(F.col("_chars"), most + 2)))
+    c = [F.col(f"c{k}") for k in range(most + 2)]
+
+    def string(n: int) -> Column:
+        word = F.when(is_han(*c[least + 1 : n + 1]), F.concat(*c[1 : n + 1]))
+        return F.struct(word.alias("word"), c[0].alias("before"), c[n + 1].alias("after"))
+
+    seen = runs.filter(is_han(*c[1 : least + 1])).select(F.inline(F.array(*[string(n) for n in sizes])))
+    known = lookup(words.select("word"))
+    met = seen.join(known, "word", "left_semi")
+    sides = met.select("word", F.posexplode(F.array("before", "after")).alias("side", "c"))
+    one = sides.groupBy("word", "side", "c").agg(F.count(F.lit(1)).cast("double").alias("n"))
     # -sum(p ln p) of the shares p = n / N is ln N - sum(n ln n) / N.
     entropy = F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")
     return one.groupBy("word", "side").agg(entropy.alias("h")).groupBy("word").agg(F.min("h").alias("freedom"))
@@ -144,7 +156,7 @@ def discover_words(
     ``successors`` are the successor counts of ``texts``; ``store`` writes a
     table and reads it back, as each length is needed for the next.
     """
-    freq, total = character_totals(successors)
+    freq, total = character_totals(successors, store)
     singles = freq.filter((F.col("freq") > min_count) & is_han(F.col("token"))).select(F.col("token").alias("word"), "freq")
     pairs = successors.filter((F.col("weight") > min_count) & is_han(F.col("src"), F.col("dst")))
     found = [singles, store(pairs.select(F.concat("src", "dst").alias("word"), F.col("weight").alias("freq")), "strings-2")]
