@@ -16,14 +16,14 @@ def decile_bounds(rows: DataFrame, measures: list[str], store: Callable[[DataFra
     all tasks, and each task adds up its own range, starting from the total of
     the ranges before it.  Only the bounds reach Spark's driver.
     """
-    n = rows.count()
-    if not n:
-        return {m: [] for m in measures}
     values = rows.select(F.explode(F.array(*[F.struct(F.lit(k).alias("m"), F.col(c).cast("double").alias("x")) for k, c in enumerate(measures)])).alias("v"))
     counts = values.groupBy("v.m", "v.x").agg(F.count(F.lit(1)).alias("n"))
     spread = store(counts.repartitionByRange("m", "x").withColumn("part", F.spark_partition_id()), "value-counts")
     # One row for each measure and range.
-    parts = spread.groupBy("m", "part").agg(F.sum("n").alias("size"))
+    parts = store(spread.groupBy("m", "part").agg(F.sum("n").alias("size")), "value-ranges")
+    n = parts.filter("m = 0").agg(F.sum("size")).first()[0]
+    if not n:
+        return {m: [] for m in measures}
     before = F.sum("size").over(Window.partitionBy("m").orderBy("part")) - F.col("size")
     parts = parts.select("m", "part", before.alias("before"))
     upto = F.col("before") + F.sum("n").over(Window.partitionBy("m", "part").orderBy("x"))
@@ -31,7 +31,8 @@ def decile_bounds(rows: DataFrame, measures: list[str], store: Callable[[DataFra
     places = F.array(*[F.lit((j * n + 9) // 10) for j in range(1, 10)])
     held = F.filter(places, lambda p: (p <= F.col("upto")) & (p > F.col("upto") - F.col("n")))
     bounds: dict[str, list[float]] = {m: [] for m in measures}
-    for r in placed.select("m", "x", F.explode(held).alias("place")).orderBy("m", "place").collect():
+    # Sorted here: to sort so few rows over tasks, Spark would add up the ranges twice.
+    for r in sorted(placed.select("m", "x", F.explode(held).alias("place")).collect()):
         bounds[measures[r["m"]]].append(r["x"])
     return bounds
 

@@ -40,8 +40,8 @@ def text_measures(docs: DataFrame, successors: DataFrame, store: Store, id_col:
     where they are and summed there, and texts are compared by digest.
     """
     texts = docs.filter(F.col(text_col) != "")
-    freq, _ = character_totals(successors)
-    known = lookup(freq.toDF("c0", "freq"), successors.select("src").distinct().count())
+    freq, _ = character_totals(successors, store)
+    known = lookup(freq.toDF("c0", "freq"))
     pairs = successors.filter(F.col("dst").isNotNull()).toDF("c0", "c1", "weight")
     common, rare = heaviest(pairs, "weight", pairs.count())
     runs = with_chars(texts, text_col, (id_col,)).select(id_col, "_chars", _runs(F.col("_chars")).alias("_runs"))
