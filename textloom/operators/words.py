@@ -65,25 +65,29 @@ def bound_pairs(successors: DataFrame, min_count: int = 10, min_lift: int = 10)
     return met.filter(whole("weight") * whole(F.lit(total)) > by_chance).select("src", "dst")
 
 
-def segment(docs: DataFrame, bonds: DataFrame, id_col: str = "_id", text_col: str = "text") -> DataFrame:
+def segment(docs: DataFrame, bonds: DataFrame, tasks: int, id_col: str = "_id", text_col: str = "text") -> DataFrame:
     """``id_col, words``: each text cut between all neighbours that are not in
     ``bonds``, in text order.
 
-    Only the places of bound pairs are gathered for each text; the pieces are
-    then taken from its characters by where they start.  ``docs`` has one row
-    for each id and should be partitioned by it, so that gathering the places
-    and joining them to the text shuffle nothing.  A null text has null words,
-    an empty one none.
+    The texts are dealt over ``tasks`` tasks, as each gathers the places of all
+    its bound pairs.  They are gathered by a number for each text, whose id and
+    characters go along with its first pair only; the pieces are then taken from
+    the characters by where they start.  ``docs`` should be a stored table.  A
+    null text has null words, an empty one none.
     """
-    pairs = with_chars(docs, text_col, (id_col,)).select(id_col, F.posexplode(shifted(F.col("_chars"), 2)).alias("pos", "p"))
-    bound = pairs.select(id_col, "pos", F.col("p.c0").alias("src"), F.col("p.c1").alias("dst")).join(lookup(bonds), ["src", "dst"], "left_semi")
+    dealt = docs.select(F.monotonically_increasing_id().alias("_doc"), id_col, text_col).repartition(tasks, "_doc")
+    # The outer explode keeps texts without a pair.
+    pairs = with_chars(dealt, text_col, ("_doc", id_col, text_col)).select("_doc", id_col, text_col, F.posexplode_outer(shifted(F.col("_chars"), 2)).alias("pos", "p"))
+    whole = F.when(F.coalesce("pos", F.lit(0)) == 0, F.struct(id_col, text_col)).alias("_whole")
+    met = pairs.select("_doc", whole, "pos", F.col("p.c0").alias("src"), F.col("p.c1").alias("dst"))
+    met = met.join(lookup(bonds.withColumn("_bound", F.lit(True))), ["src", "dst"], "left")
     # The second character of a bound pair, counted from 1, starts no piece.
-    joined = bound.groupBy(id_col).agg(F.collect_list(F.col("pos") + 2).alias("_joined"))
-    both = with_chars(docs, text_col, (id_col,)).join(joined, id_col, "left")
+    places = met.select("_doc", "_whole", F.when(F.col("_bound"), F.col("pos") + 2).alias("_place")).filter("_place IS NOT NULL OR _whole IS NOT NULL")
+    joined = places.groupBy("_doc").agg(F.first("_whole", ignorenulls=True).alias("_whole"), F.collect_list("_place").alias("_joined"))
+    both = with_chars(joined.select("_whole.*", "_joined"), text_col, (id_col, "_joined"))
     size = F.size("_chars")
-    none = F.array().cast("array<int>")
-    places = F.when(size > 0, F.sequence(F.lit(1), size)).otherwise(none)
-    starts = both.select(id_col, "_chars", F.array_except(places, F.coalesce("_joined", none)).alias("_starts"))
+    every = F.when(size > 0, F.sequence(F.lit(1), size)).otherwise(F.array().cast("array<int>"))
+    starts = both.select(id_col, "_chars", F.array_except(every, "_joined").alias("_starts"))
 
     def piece(start: Column, k: Column) -> Column:
         end = F.coalesce(F.get("_starts", k + 1), size + 1)

@@ -16,6 +16,9 @@ from textloom.operators.text import next_characters, successor_counts
 from textloom.plans.common import distinct_comments, materialize, output_dir, write_report
 from textloom.sources.tables import read_table
 
+#: Characters that one task cuts into words: it sorts a row for each that stays with the one before.
+CHARACTERS_PER_TASK = 1_000_000
+
 
 def comment_segmentation(
     spark: SparkSession, tables_dir: str, min_count: int = 10, min_lift: int = 10, out_dir: str | None = None
@@ -27,12 +30,13 @@ def comment_segmentation(
     joined without a separator give the cleaned comment again.
     """
     out = output_dir(spark, "comment_segmentation", out_dir)
-    # Dealt by id once: copies meet, and so do later the words of a comment.
+    # Dealt by id, so that copies meet.
     comments = read_table(spark, tables_dir, "comments").select("_id", "content").repartition("_id").distinct()
-    docs = comments.select("_id", clean_text("content").alias("text"))
+    docs = materialize(comments.select("_id", clean_text("content").alias("text")), f"{out}/texts")
     successors = materialize(successor_counts(docs, "text"), f"{out}/successors")
     bonds = materialize(W.bound_pairs(successors, min_count, min_lift), f"{out}/bonds")
-    return W.segment(docs, bonds)
+    characters = successors.agg(F.sum("weight")).first()[0] or 0
+    return W.segment(docs, bonds, max(spark.sparkContext.defaultParallelism, -(-characters // CHARACTERS_PER_TASK)))
 
 
 def word_discovery(
